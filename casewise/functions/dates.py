@@ -39,3 +39,14 @@ def strict_midnight(c: str | Column, pattern: str = DAY_FIRST) -> Column:
 def iso_text(day: str | Column) -> Column:
     """A DateType column rendered as ``yyyy-MM-dd`` text."""
     return F.date_format(_col(day), ISO)
+
+
+# SQL (DuckDB dialect) spellings of the strict day readers, for reference statements.
+def sql_day_first(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') "
+            f"THEN CAST(try_strptime({expr}, '%d-%m-%Y') AS DATE) END")
+
+
+def sql_iso(expr: str) -> str:
+    return (f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END")

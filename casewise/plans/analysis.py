@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import session
-from casewise.functions.dates import DAY_FIRST, ISO, strict_day, strict_midnight
+from casewise.functions.dates import DAY_FIRST, ISO, sql_day_first, sql_iso, strict_day, strict_midnight
 from casewise.operators import aggregates, constraints, filters
 from casewise.operators.snapshots import SnapshotTable
 from casewise.sources import catalog, feeds
@@ -251,3 +251,63 @@ def pivot_confirmed_wide_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_days_by_cases_query(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return top_days_by_cases(feeds.national(spark, folder), k)
+
+
+# Reference statements (DuckDB, over the stored tables as views) for the default parameters.
+
+NATIONAL_COLUMNS_SQL = ("pruid, prname, prnamefr, date, numconf, numdeaths, numtested, numrecover, percentactive, "
+                        "numtoday, numdeathstoday, numtestedtoday, numrecoveredtoday")
+
+REGION_HISTORY_DESC_SQL = f"""
+SELECT CAST({sql_day_first('date')} AS TIMESTAMP) AS date, numconf, numdeaths, numtested, numrecover
+FROM region_reports WHERE prname = 'Ostmark' ORDER BY 1 DESC NULLS LAST"""
+REGION_DAILY_IN_RANGE_SQL = f"""
+SELECT prname, CAST({sql_day_first('date')} AS TIMESTAMP) AS date, numtoday
+FROM region_reports WHERE prname = 'Ostmark' AND numtoday BETWEEN 900 AND 1400 ORDER BY 2 NULLS FIRST"""
+DELETE_REGION_SQL = "SELECT * FROM region_reports WHERE prname IS DISTINCT FROM 'Nordhavik'"
+DELETE_WORLD_PROVINCE_SQL = "SELECT * FROM world_reports WHERE province_state IS DISTINCT FROM 'Aurora Crest'"
+DISTINCT_REGIONS_SQL = "SELECT DISTINCT prname FROM region_reports"
+DISTINCT_WORLD_PROVINCES_SQL = "SELECT DISTINCT province_state AS Province FROM world_reports WHERE country_region = 'Arvenia'"
+REGIONS_BY_INITIAL_SQL = "SELECT DISTINCT prname FROM region_reports WHERE substr(prname, 1, 1) IN ('O', 'B', 'Q')"
+CHECK_WORLD_PRIMARY_KEY_SQL = f"""
+SELECT {sql_iso('date')} AS day, province_state AS province, count(*) AS n
+FROM world_reports WHERE country_region = 'Arvenia' GROUP BY 1, 2
+HAVING day IS NULL OR province IS NULL OR count(*) >= 2"""
+CHECK_NATIONAL_FOREIGN_KEY_SQL = f"""
+SELECT day, prname, count(*) AS n FROM (SELECT {sql_day_first('date')} AS day, prname FROM region_reports) c
+WHERE day IS NOT NULL AND prname IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM world_reports w WHERE w.country_region = 'Arvenia'
+    AND {sql_iso('w.date')} = c.day AND w.province_state = c.prname)
+GROUP BY 1, 2"""
+JOIN_DAILY_MEASURES_SQL = f"""
+SELECT n.day AS Date, n.prname AS Province, n.numtoday, n.numdeathstoday, n.numtestedtoday, n.numrecoveredtoday
+FROM (SELECT {sql_day_first('date')} AS day, * FROM region_reports) n
+JOIN (SELECT {sql_iso('date')} AS day, province_state FROM world_reports WHERE country_region = 'Arvenia') g
+  ON n.day = g.day AND n.prname = g.province_state
+ORDER BY Province, Date"""
+CREATE_CASE_DATABASE_SQL = """
+SELECT 'region_reports' AS table_name, count(*) AS n_rows FROM region_reports
+UNION ALL SELECT 'world_reports', count(*) FROM world_reports"""
+ALTER_DATE_TO_TIMESTAMP_SQL = f"""
+SELECT pruid, prname, prnamefr, CAST({sql_day_first('date')} AS TIMESTAMP) AS date, numconf, numdeaths, numtested,
+       numrecover, percentactive, numtoday, numdeathstoday, numtestedtoday, numrecoveredtoday FROM region_reports"""
+TABLE_SHAPE_SQL = "SELECT count(*) AS n_rows, CAST(13 AS INTEGER) AS n_columns FROM region_reports"
+DROP_AND_FILL_SQL = """
+SELECT prname, date, numconf, numdeaths, coalesce(numtested, 0) AS numtested, coalesce(numrecover, 0) AS numrecover,
+       numtoday, numdeathstoday, coalesce(numtestedtoday, 0) AS numtestedtoday,
+       coalesce(numrecoveredtoday, 0) AS numrecoveredtoday FROM region_reports"""
+MAX_DAILY_CASES_SQL = "SELECT max(numtoday) AS max_numtoday FROM region_reports"
+DAYS_AT_MAX_SQL = "SELECT * FROM region_reports WHERE numtoday = (SELECT max(numtoday) FROM region_reports)"
+DAYS_OVER_THRESHOLD_SQL = "SELECT * FROM region_reports WHERE numtoday >= 4800"
+TOP_DAYS_BY_CASES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY numtoday DESC, prname, date NULLS FIRST) AS INTEGER) AS rank,
+       prname, date, numtoday
+FROM region_reports WHERE numtoday IS NOT NULL ORDER BY numtoday DESC, prname, date NULLS FIRST LIMIT 10"""
+REGION_SERIES_SQL = f"""
+SELECT prname, list({{'day': day, 'numconf': numconf, 'numdeaths': numdeaths, 'numtested': numtested,
+                    'numrecover': numrecover, 'numtoday': numtoday, 'numdeathstoday': numdeathstoday,
+                    'numtestedtoday': numtestedtoday, 'numrecoveredtoday': numrecoveredtoday}}
+                   ORDER BY day NULLS FIRST, numconf NULLS FIRST, numdeaths NULLS FIRST, numtested NULLS FIRST,
+                   numrecover NULLS FIRST, numtoday NULLS FIRST, numdeathstoday NULLS FIRST,
+                   numtestedtoday NULLS FIRST, numrecoveredtoday NULLS FIRST) AS series
+FROM (SELECT {sql_day_first('date')} AS day, * FROM region_reports) r GROUP BY prname"""

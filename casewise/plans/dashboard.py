@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casewise.functions.dates import ISO, strict_day
 from casewise.operators.aggregates import latest
-from casewise.plans.reconcile import report
+from casewise.plans.reconcile import REPORT_SQL, report
 from casewise.sources import feeds
 
 
@@ -90,3 +90,49 @@ def deaths_to_date_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def confirmed_by_country_query(spark: SparkSession, folder: str) -> DataFrame:
     return confirmed_by_country(feeds.world(spark, folder))
+
+
+# Reference statements (DuckDB) for the dashboard tables, over the report.
+
+def _latest_sql(measure: str) -> str:
+    return f"""
+SELECT Province, max({measure}) AS {measure} FROM (
+  SELECT Province, {measure}, CAST(Date AS DATE) AS day,
+         max(CAST(Date AS DATE)) OVER (PARTITION BY Province) AS last_day
+  FROM ({REPORT_SQL}) r WHERE Date IS NOT NULL AND {measure} IS NOT NULL) x
+WHERE day = last_day GROUP BY Province"""
+
+
+def _regions_sql(measure: str) -> str:
+    return f"""
+SELECT p.Province, l.{measure} FROM (SELECT DISTINCT Province FROM ({REPORT_SQL}) r) p
+LEFT JOIN ({_latest_sql(measure)}) l ON p.Province = l.Province"""
+
+
+MAP_POINTS_SQL = f"""
+SELECT a.Province, a.Latitude, o.Longitude, c.Confirmed
+FROM ({_latest_sql('Latitude')}) a JOIN ({_latest_sql('Longitude')}) o ON a.Province = o.Province
+LEFT JOIN ({_latest_sql('Confirmed')}) c ON a.Province = c.Province"""
+CONFIRMED_BY_DAY_SQL = f"""
+SELECT CAST(Date AS DATE) AS day, CAST(sum(Confirmed) AS BIGINT) AS Confirmed
+FROM ({REPORT_SQL}) r WHERE Date IS NOT NULL GROUP BY 1"""
+DEATHS_BY_DAY_SQL = f"""
+SELECT CAST(Date AS DATE) AS day, CAST(sum(Deaths) AS BIGINT) AS Deaths
+FROM ({REPORT_SQL}) r WHERE Date IS NOT NULL GROUP BY 1"""
+CONFIRMED_BY_REGION_SQL = _regions_sql("Confirmed") + " ORDER BY 2 DESC NULLS LAST"
+DEATHS_BY_REGION_SQL = _regions_sql("Deaths") + " ORDER BY 2 DESC NULLS LAST"
+CONFIRMED_TO_DATE_SQL = f"SELECT CAST(sum(Confirmed) AS BIGINT) AS Confirmed FROM ({_regions_sql('Confirmed')}) x"
+DEATHS_TO_DATE_SQL = f"SELECT CAST(sum(Deaths) AS BIGINT) AS Deaths FROM ({_regions_sql('Deaths')}) x"
+CONFIRMED_BY_COUNTRY_SQL = """
+WITH w AS (SELECT country_region, province_state, confirmed,
+                  CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS day FROM world_reports),
+s AS (SELECT DISTINCT country_region, province_state FROM w),
+v AS (SELECT country_region, province_state, day, confirmed,
+             max(day) OVER (PARTITION BY country_region, province_state) AS last_day
+      FROM w WHERE day IS NOT NULL AND confirmed IS NOT NULL),
+l AS (SELECT country_region, province_state, max(confirmed) AS latest FROM v WHERE day = last_day GROUP BY 1, 2)
+SELECT s.country_region AS country, CAST(sum(l.latest) AS BIGINT) AS confirmed, count(*) AS series
+FROM s LEFT JOIN l ON s.country_region = l.country_region
+  AND s.province_state IS NOT DISTINCT FROM l.province_state
+GROUP BY 1 ORDER BY 2 DESC NULLS LAST"""

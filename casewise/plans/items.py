@@ -189,3 +189,81 @@ def load_upload_manifest_query(spark: SparkSession, folder: str) -> DataFrame:
     files = _files(spark, folder)
     manifest = files.where(F.col("path").endswith(".csv")).select("path")
     return load_upload_manifest(spark, files, manifest, f"{session.run_folder(spark, 'manifest')}/rejects")
+
+
+# Reference statements (DuckDB, over the stored tables as views).
+
+_FIELDS_SQL = ", ".join(f"nullif(parts[{i + 1}], '') AS {f}" for i, f in enumerate(ITEM_FIELDS))
+_UPLOAD_HEADER_SQL = ",".join(ITEM_FIELDS)
+
+UPLOAD_LINES_SQL = f"""
+SELECT path, arrived_at, line_no, line, string_split(line, ',') AS parts,
+       CASE WHEN line = '' OR line = '{_UPLOAD_HEADER_SQL}' THEN 'skipped'
+            WHEN len(string_split(line, ',')) >= 11 AND string_split(line, ',')[1] <> '' THEN 'accepted'
+            ELSE 'rejected' END AS status
+FROM (SELECT path, arrived_at, CAST(generate_subscripts(lines, 1) AS INTEGER) AS line_no,
+             regexp_replace(unnest(lines), chr(13) || '$', '') AS line
+      FROM (SELECT path, arrived_at, string_split(decode(body), chr(10)) AS lines FROM upload_files
+            WHERE suffix(path, '.csv')) f) l"""
+
+UPLOAD_STORE_SQL = f"""
+SELECT {", ".join(ITEM_FIELDS)} FROM (
+  SELECT {_FIELDS_SQL}, row_number() OVER (PARTITION BY parts[1] ORDER BY arrived_at DESC, path DESC,
+                                                                        line_no DESC) AS rn
+  FROM ({UPLOAD_LINES_SQL}) u WHERE status = 'accepted') x WHERE rn = 1"""
+
+LOAD_UPLOAD_MANIFEST_SQL = f"""
+SELECT path, line_no, {_FIELDS_SQL} FROM ({UPLOAD_LINES_SQL}) u WHERE status = 'accepted'"""
+
+_PUT_VALUES_SQL = ", ".join(
+    (f"CASE WHEN json_type(body, '$.{f}') NOT IN ('NULL', 'OBJECT', 'ARRAY') THEN json_extract_string(body, '$.{f}') END"
+     if f in PUT_FIELDS else "CAST(NULL AS VARCHAR)") + f" AS {f}" for f in ITEM_FIELDS[1:])
+
+ACCEPTED_PUTS_SQL = f"""
+SELECT request_id, sent_at, json_extract_string(body, '$.id') AS id, {_PUT_VALUES_SQL}
+FROM item_requests
+WHERE method = 'PUT' AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.id') = 'VARCHAR'
+  AND json_extract_string(body, '$.id') <> ''"""
+
+PUT_ITEMS_SQL = f"""
+WITH store AS ({UPLOAD_STORE_SQL}),
+last_put AS (SELECT {", ".join(ITEM_FIELDS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY sent_at DESC, request_id DESC) AS rn
+  FROM ({ACCEPTED_PUTS_SQL}) p) x WHERE rn = 1)
+SELECT * FROM store WHERE id NOT IN (SELECT id FROM last_put)
+UNION ALL SELECT * FROM last_put"""
+
+LOOKUP_BY_KEY_SQL = f"""
+SELECT r.request_id, s.* FROM item_requests r JOIN ({UPLOAD_STORE_SQL}) s ON r.item_id = s.id
+WHERE r.method = 'GET'"""
+
+DELETE_BY_KEY_SQL = f"""
+SELECT * FROM ({UPLOAD_STORE_SQL}) s
+WHERE NOT EXISTS (SELECT 1 FROM item_requests r WHERE r.method = 'DELETE' AND r.item_id = s.id)"""
+
+_TYPED_ITEM_SQL = ("'{' || concat_ws(',', " + ", ".join(
+    f"""CASE WHEN {f} IS NOT NULL THEN '"{f}":{{"S":' || to_json({f}) || '}}' END""" for f in ITEM_FIELDS) + ") || '}'")
+
+ITEMS_TO_TYPED_JSON_SQL = f"SELECT id, {_TYPED_ITEM_SQL} AS item FROM ({UPLOAD_STORE_SQL}) s"
+
+LOOKUP_ENVELOPE_SQL = f"""
+SELECT r.request_id, CAST(CASE WHEN s.id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS Count,
+       CASE WHEN s.id IS NULL THEN '[]' ELSE '[' || s.item || ']' END AS Items,
+       CAST(CASE WHEN s.id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS ScannedCount
+FROM item_requests r LEFT JOIN ({ITEMS_TO_TYPED_JSON_SQL}) s ON r.item_id = s.id
+WHERE r.method = 'GET'"""
+
+REPLAY_ITEM_REQUESTS_SQL = f"""
+WITH events AS (
+  SELECT arrived_at AS ts, 0 AS src, path, line_no, CAST(NULL AS BIGINT) AS request_id, false AS deleted,
+         {_FIELDS_SQL}
+  FROM ({UPLOAD_LINES_SQL}) u WHERE status = 'accepted'
+  UNION ALL
+  SELECT sent_at, 1, NULL, NULL, request_id, false, {", ".join(ITEM_FIELDS)} FROM ({ACCEPTED_PUTS_SQL}) p
+  UNION ALL
+  SELECT sent_at, 1, NULL, NULL, request_id, true, item_id, {", ".join("NULL" for _ in ITEM_FIELDS[1:])}
+  FROM item_requests WHERE method = 'DELETE' AND item_id IS NOT NULL)
+SELECT {", ".join(ITEM_FIELDS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, src DESC, path DESC NULLS LAST,
+                                                        line_no DESC NULLS LAST, request_id DESC NULLS LAST) AS rn
+  FROM events) x WHERE rn = 1 AND NOT deleted"""

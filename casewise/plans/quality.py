@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewise.functions.dates import DAY_FIRST, ISO, strict_day
+from casewise.functions.dates import DAY_FIRST, ISO, sql_day_first, sql_iso, strict_day
 from casewise.plans.analysis import HOME
 from casewise.sources import feeds
 
@@ -71,3 +71,36 @@ def feed_quality_report_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def rollup_consistency_query(spark: SparkSession, folder: str) -> DataFrame:
     return rollup_consistency(feeds.national(spark, folder))
+
+
+# Reference statements (DuckDB).
+
+FEED_QUALITY_REPORT_SQL = f"""
+WITH n AS (SELECT DISTINCT *, {sql_day_first('date')} AS day FROM region_reports),
+g AS (SELECT DISTINCT *, {sql_iso('date')} AS day FROM world_reports),
+parent AS (SELECT DISTINCT day, province_state FROM g WHERE country_region = 'Arvenia')
+SELECT 'national' AS feed, 'rows' AS "check", count(*) AS n FROM region_reports
+UNION ALL SELECT 'national', 'repeated_rows', (SELECT count(*) FROM region_reports) - (SELECT count(*) FROM n)
+UNION ALL SELECT 'national', 'bad_date', count(*) FROM region_reports WHERE {sql_day_first('date')} IS NULL
+UNION ALL SELECT 'national', 'repeated_keys', count(*) FROM (
+  SELECT day, prname FROM n WHERE day IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2) k
+UNION ALL SELECT 'national', 'unmatched_keys', count(*) FROM (
+  SELECT DISTINCT day, prname FROM n WHERE day IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM parent p WHERE p.day = n.day AND p.province_state = n.prname)) u
+UNION ALL SELECT 'global', 'rows', count(*) FROM world_reports
+UNION ALL SELECT 'global', 'repeated_rows', (SELECT count(*) FROM world_reports) - (SELECT count(*) FROM g)
+UNION ALL SELECT 'global', 'bad_date', count(*) FROM world_reports WHERE {sql_iso('date')} IS NULL
+UNION ALL SELECT 'global', 'repeated_keys', count(*) FROM (
+  SELECT day, province_state FROM g WHERE day IS NOT NULL AND country_region = 'Arvenia'
+  GROUP BY 1, 2 HAVING count(*) >= 2) k"""
+
+ROLLUP_CONSISTENCY_SQL = f"""
+SELECT day,
+  CAST(sum(CASE WHEN prname = 'Arvenia' THEN numtoday END) AS BIGINT) AS rollup_cases,
+  CAST(sum(CASE WHEN prname <> 'Arvenia' THEN numtoday END) AS BIGINT) AS region_cases,
+  CAST(sum(CASE WHEN prname = 'Arvenia' THEN numdeathstoday END) AS BIGINT) AS rollup_deaths,
+  CAST(sum(CASE WHEN prname <> 'Arvenia' THEN numdeathstoday END) AS BIGINT) AS region_deaths,
+  CAST(sum(CASE WHEN prname = 'Arvenia' THEN numtoday END) - sum(CASE WHEN prname <> 'Arvenia' THEN numtoday END)
+       AS BIGINT) AS diff_cases
+FROM (SELECT DISTINCT *, {sql_day_first('date')} AS day FROM region_reports) r
+WHERE day IS NOT NULL AND prname <> 'Repatriated travellers' GROUP BY day"""

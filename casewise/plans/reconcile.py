@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import session
-from casewise.functions.dates import DAY_FIRST, ISO, iso_text, strict_day
+from casewise.functions.dates import DAY_FIRST, ISO, iso_text, sql_day_first, sql_iso, strict_day
 from casewise.functions.numbers import digits_to
 from casewise.operators.schema import rename_slashed
 from casewise.sinks import files
@@ -180,3 +180,30 @@ def export_report_parquet(report_df: DataFrame, path: str) -> DataFrame:
 def export_report_parquet_query(spark: SparkSession, folder: str) -> DataFrame:
     out = session.run_folder(spark, "export_report_parquet")
     return export_report_parquet(report(spark, folder), f"{out}/report")
+
+
+# Reference statements (DuckDB, over the stored tables as views) stating what the report queries return.
+
+def _report_sql(national_excluded: list[str], global_excluded: list[str], recovered: str) -> str:
+    n_ex = ", ".join("'" + v + "'" for v in national_excluded)
+    g_ex = ", ".join("'" + v + "'" for v in global_excluded)
+    return f"""
+SELECT strftime(n.day, '%Y-%m-%d') AS Date, g.country_region AS Country, n.prname AS Province,
+       g.lat AS Latitude, g.long AS Longitude, n.numconf AS Confirmed, {recovered} AS Recovered, g.deaths AS Deaths
+FROM (SELECT {sql_day_first('date')} AS day, prname, numconf FROM region_reports
+      WHERE prname NOT IN ({n_ex})) n
+LEFT JOIN (SELECT {sql_iso('date')} AS day, country_region, province_state, lat, long, recovered, deaths
+           FROM world_reports
+           WHERE country_region = 'Arvenia' AND province_state IS NOT NULL
+             AND province_state NOT IN ({g_ex})) g
+  ON n.day = g.day AND n.prname = g.province_state"""
+
+
+REPORT_SQL = _report_sql(NATIONAL_EXCLUDED, GLOBAL_EXCLUDED,
+                         "CASE WHEN regexp_full_match(g.recovered, '[0-9]+') THEN TRY_CAST(g.recovered AS BIGINT) END")
+CATALOG_REPORT_SQL = _report_sql(CATALOG_NATIONAL_EXCLUDED, CATALOG_GLOBAL_EXCLUDED, "g.recovered")
+PUBLISHED_REPORT_SQL = f"""
+SELECT Date AS FinalDate, Country, Province, Latitude, Longitude, CAST(Confirmed AS INTEGER) AS Confirmed,
+       CASE WHEN regexp_full_match(Recovered, '[0-9]+') THEN TRY_CAST(Recovered AS INTEGER) END AS Recovered,
+       CAST(Deaths AS INTEGER) AS Deaths
+FROM ({CATALOG_REPORT_SQL}) r"""

@@ -9,15 +9,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (BinaryType, DateType, DoubleType, IntegerType, LongType, StringType, StructField,
+                               StructType, TimestampType)
 
-NATIONAL_SCHEMA = StructType.fromDDL(
+_TYPES = {"bigint": LongType(), "int": IntegerType(), "string": StringType(), "double": DoubleType(),
+          "date": DateType(), "timestamp": TimestampType(), "binary": BinaryType()}
+
+
+def simple_schema(ddl: str) -> StructType:
+    """A schema from ``"name type, ..."`` with simple type names; needs no running session."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name.strip("`"), _TYPES[type_name.lower()], True))
+    return StructType(fields)
+
+
+NATIONAL_SCHEMA = simple_schema(
     "pruid bigint, prname string, prnamefr string, date string, numconf bigint, numdeaths bigint, "
     "numtested bigint, numrecover bigint, percentactive double, numtoday bigint, numdeathstoday bigint, "
     "numtestedtoday bigint, numrecoveredtoday bigint"
 )
 
-GLOBAL_SCHEMA = StructType.fromDDL(
+GLOBAL_SCHEMA = simple_schema(
     "date string, country_region string, province_state string, lat double, long double, "
     "confirmed bigint, recovered string, deaths bigint"
 )
