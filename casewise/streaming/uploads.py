@@ -21,11 +21,12 @@ from casewise.sources.uploads import split_upload_files
 from casewise.streaming.topics import run_to_end
 
 STORE_COLUMNS = ITEM_FIELDS + LINE_ORDER
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def upload_folder_source(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """New files under ``folder`` whose names match ``glob``, as (path, arrived_at, size, body)."""
-    raw = (spark.readStream.format("binaryFile").option("pathGlobFilter", glob)
+    raw = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
            .option("recursiveFileLookup", "true").load(folder))
     return raw.select("path", F.col("modificationTime").alias("arrived_at"), F.col("length").alias("size"),
                       F.col("content").alias("body"))
