@@ -11,40 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions.dates import ISO, strict_day
-from casewise.operators.aggregates import latest
+from casewise.operators.aggregates import latest_values
 from casewise.plans.reconcile import REPORT_SQL, report
 from casewise.sources import feeds
 
 
-def _day(df: DataFrame) -> DataFrame:
-    return df.withColumn("__day", F.to_date("Date"))
+def _with_day(report_df: DataFrame) -> DataFrame:
+    return report_df if "day" in report_df.columns else report_df.withColumn("day", F.to_date("Date"))
 
 
 def map_points(report_df: DataFrame) -> DataFrame:
     """Each region's latest coordinates and latest confirmed; regions without coordinates are left out."""
-    per_region = _day(report_df).groupBy("Province").agg(
-        latest("__day", "Latitude").alias("Latitude"),
-        latest("__day", "Longitude").alias("Longitude"),
-        latest("__day", "Confirmed").alias("Confirmed"),
-    )
+    per_region = latest_values(_with_day(report_df), ["Province"], "day", ["Latitude", "Longitude", "Confirmed"])
     return per_region.where(F.col("Latitude").isNotNull() & F.col("Longitude").isNotNull())
 
 
 def total_by_day(report_df: DataFrame, measure: str) -> DataFrame:
     """The measure summed over each day's report rows (repeats counted, NULLs ignored)."""
-    return (_day(report_df).where(F.col("__day").isNotNull()).groupBy(F.col("__day").alias("day"))
+    return (_with_day(report_df).where(F.col("day").isNotNull()).groupBy("day")
             .agg(F.sum(measure).alias(measure)))
 
 
 def latest_by_region(report_df: DataFrame, measure: str) -> DataFrame:
     """Regions ranked by their latest value of the measure, largest first, NULLs last."""
-    return (_day(report_df).groupBy("Province").agg(latest("__day", measure).alias(measure))
+    return (latest_values(_with_day(report_df), ["Province"], "day", [measure])
             .orderBy(F.col(measure).desc_nulls_last()))
 
 
 def total_to_date(report_df: DataFrame, measure: str) -> DataFrame:
     """One row: the sum over regions of each region's latest value."""
-    per_region = _day(report_df).groupBy("Province").agg(latest("__day", measure).alias(measure))
+    per_region = latest_values(_with_day(report_df), ["Province"], "day", [measure])
     return per_region.agg(F.sum(measure).alias(measure))
 
 
@@ -53,39 +49,39 @@ def confirmed_by_country(world: DataFrame) -> DataFrame:
 
     A series is one (country, province) pair, a NULL province being its own series.
     """
-    day = strict_day("date", ISO)
-    per_series = world.groupBy("country_region", "province_state").agg(latest(day, "confirmed").alias("latest"))
+    dated = world.select("country_region", "province_state", strict_day("date", ISO).alias("day"), "confirmed")
+    per_series = latest_values(dated, ["country_region", "province_state"], "day", ["confirmed"])
     return (per_series.groupBy(F.col("country_region").alias("country"))
-            .agg(F.sum("latest").alias("confirmed"), F.count(F.lit(1)).alias("series"))
+            .agg(F.sum("confirmed").alias("confirmed"), F.count(F.lit(1)).alias("series"))
             .orderBy(F.col("confirmed").desc_nulls_last()))
 
 
 def map_points_query(spark: SparkSession, folder: str) -> DataFrame:
-    return map_points(report(spark, folder))
+    return map_points(report(spark, folder, with_day=True))
 
 
 def confirmed_by_day_query(spark: SparkSession, folder: str) -> DataFrame:
-    return total_by_day(report(spark, folder), "Confirmed")
+    return total_by_day(report(spark, folder, with_day=True), "Confirmed")
 
 
 def deaths_by_day_query(spark: SparkSession, folder: str) -> DataFrame:
-    return total_by_day(report(spark, folder), "Deaths")
+    return total_by_day(report(spark, folder, with_day=True), "Deaths")
 
 
 def confirmed_by_region_query(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_by_region(report(spark, folder), "Confirmed")
+    return latest_by_region(report(spark, folder, with_day=True), "Confirmed")
 
 
 def deaths_by_region_query(spark: SparkSession, folder: str) -> DataFrame:
-    return latest_by_region(report(spark, folder), "Deaths")
+    return latest_by_region(report(spark, folder, with_day=True), "Deaths")
 
 
 def confirmed_to_date_query(spark: SparkSession, folder: str) -> DataFrame:
-    return total_to_date(report(spark, folder), "Confirmed")
+    return total_to_date(report(spark, folder, with_day=True), "Confirmed")
 
 
 def deaths_to_date_query(spark: SparkSession, folder: str) -> DataFrame:
-    return total_to_date(report(spark, folder), "Deaths")
+    return total_to_date(report(spark, folder, with_day=True), "Deaths")
 
 
 def confirmed_by_country_query(spark: SparkSession, folder: str) -> DataFrame:

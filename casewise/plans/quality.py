@@ -15,40 +15,52 @@ ROLLUP = "Arvenia"
 NOT_A_REGION = ["Repatriated travellers"]
 
 
-def _feed_counts(df: DataFrame, day, name, feed: str, key_rows=None) -> tuple[list[DataFrame], DataFrame]:
-    """rows, repeated_rows, bad_date and repeated_keys for one feed.
+def _checks_as_rows(one_row: DataFrame, feed: str, checks: list[str]) -> DataFrame:
+    """Turn a one-row aggregate with one column per check into (feed, check, n) rows."""
+    pairs = ", ".join(f"'{c}', CAST(coalesce(`{c}`, 0) AS BIGINT)" for c in checks)
+    return one_row.select(F.lit(feed).alias("feed"), F.expr(f"stack({len(checks)}, {pairs}) AS (check, n)"))
 
-    Rows are first reduced to distinct rows with their multiplicity (one shuffle,
-    partially aggregated per task); every count is then read from that.
+
+def _per_key(df: DataFrame, day, keys: list[str]) -> DataFrame:
+    """One row per (keys..., day): how many rows and how many distinct rows it holds.
+
+    The first aggregate groups whole rows, so it spreads a hot key over many tasks
+    and combines exact repeats per task; the second works on distinct rows only.
     """
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies")).withColumn("__day", day)
-    totals = distinct.agg(
-        F.sum("__copies").alias("rows"),
-        (F.sum("__copies") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.sum(F.when(F.col("__day").isNull(), F.col("__copies")).otherwise(0)).alias("bad_date"),
-    )
-    keyed = distinct if key_rows is None else key_rows(distinct)
-    repeated_keys = (keyed.where(F.col("__day").isNotNull()).groupBy("__day", name)
-                     .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2)
-                     .agg(F.count(F.lit(1)).alias("n")))
-    parts = [totals.select(F.lit(feed).alias("feed"), F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0))
-                           .cast("bigint").alias("n")) for c in ["rows", "repeated_rows", "bad_date"]]
-    parts.append(repeated_keys.select(F.lit(feed).alias("feed"), F.lit("repeated_keys").alias("check"), "n"))
-    return parts, distinct
+    return distinct.groupBy(*keys, "__day").agg(F.sum("__copies").alias("copies"),
+                                                F.count(F.lit(1)).alias("distinct"))
 
 
 def feed_quality_report(national: DataFrame, world: DataFrame) -> DataFrame:
-    """One row per (feed, check): repeats, unreadable days, repeated keys and unmatched national keys."""
-    n_parts, n_distinct = _feed_counts(national, strict_day("date", DAY_FIRST), "prname", "national")
-    g_parts, _ = _feed_counts(world, strict_day("date", ISO), "province_state", "global",
-                              key_rows=lambda d: d.where(F.col("country_region") == HOME))
+    """One row per (feed, check): repeats, unreadable days, repeated keys and unmatched national keys.
+
+    Each feed is one linear plan ending in a single aggregate row, which ``stack``
+    turns into one row per check; no count re-reads the feed.
+    """
     parent = (world.where(F.col("country_region") == HOME)
-              .select(strict_day("date", ISO).alias("__day"), F.col("province_state").alias("prname")))
-    unmatched = (n_distinct.where(F.col("__day").isNotNull()).select("__day", "prname").distinct()
-                 .join(parent, ["__day", "prname"], "left_anti")
-                 .agg(F.count(F.lit(1)).alias("n"))
-                 .select(F.lit("national").alias("feed"), F.lit("unmatched_keys").alias("check"), "n"))
-    return reduce(DataFrame.unionByName, n_parts + g_parts + [unmatched])
+              .select(strict_day("date", ISO).alias("__day"), F.col("province_state").alias("prname"))
+              .distinct().withColumn("__parent", F.lit(True)))
+    n_keys = _per_key(national, strict_day("date", DAY_FIRST), ["prname"]).join(parent, ["__day", "prname"], "left")
+    dated = F.col("__day").isNotNull()
+    n_counts = n_keys.agg(
+        F.sum("copies").alias("rows"),
+        (F.sum("copies") - F.sum("distinct")).alias("repeated_rows"),
+        F.sum(F.when(~dated, F.col("copies"))).alias("bad_date"),
+        F.count(F.when(dated & (F.col("distinct") >= 2), 1)).alias("repeated_keys"),
+        F.count(F.when(dated & F.col("__parent").isNull(), 1)).alias("unmatched_keys"),
+    )
+    g_keys = _per_key(world, strict_day("date", ISO), ["country_region", "province_state"])
+    home_key = dated & (F.col("country_region") == HOME)
+    g_counts = g_keys.agg(
+        F.sum("copies").alias("rows"),
+        (F.sum("copies") - F.sum("distinct")).alias("repeated_rows"),
+        F.sum(F.when(~dated, F.col("copies"))).alias("bad_date"),
+        F.count(F.when(home_key & (F.col("distinct") >= 2), 1)).alias("repeated_keys"),
+    )
+    checks = ["rows", "repeated_rows", "bad_date", "repeated_keys"]
+    return reduce(DataFrame.unionByName, [_checks_as_rows(n_counts, "national", checks + ["unmatched_keys"]),
+                                          _checks_as_rows(g_counts, "global", checks)])
 
 
 def rollup_consistency(national: DataFrame) -> DataFrame:

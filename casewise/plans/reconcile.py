@@ -65,6 +65,13 @@ def build_report(national: DataFrame, world: DataFrame, national_excluded: list[
     ``recovered`` converts the global ``recovered`` text; by default only digits
     read as a number and anything else is NULL.
     """
+    return report_with_day(national, world, national_excluded, global_excluded, recovered, country).drop("day")
+
+
+def report_with_day(national: DataFrame, world: DataFrame, national_excluded: list[str] = NATIONAL_EXCLUDED,
+                    global_excluded: list[str] = GLOBAL_EXCLUDED, recovered: Column | None = None,
+                    country: str = HOME) -> DataFrame:
+    """:func:`build_report` with the national day also kept as a DateType column ``day``."""
     n = national_side(national, national_excluded)
     g = global_side(world, global_excluded, country)
     joined = n.join(g, (F.col("n_day") == F.col("g_day")) & (F.col("n_prname") == F.col("province_state")), "left")
@@ -78,12 +85,14 @@ def build_report(national: DataFrame, world: DataFrame, national_excluded: list[
         F.col("n_numconf").alias("Confirmed"),
         rec.alias("Recovered"),
         F.col("deaths").alias("Deaths"),
+        F.col("n_day").alias("day"),
     )
 
 
-def report(spark: SparkSession, folder: str) -> DataFrame:
+def report(spark: SparkSession, folder: str, with_day: bool = False) -> DataFrame:
     """The daily report over the feeds stored as ``<folder>/region_reports.parquet`` and ``world_reports.parquet``."""
-    return build_report(feeds.national(spark, folder), feeds.world(spark, folder))
+    full = report_with_day(feeds.national(spark, folder), feeds.world(spark, folder))
+    return full if with_day else full.drop("day")
 
 
 def reconcile_feeds(spark: SparkSession, national_path: str, global_path: str, output_path: str,
