@@ -2,7 +2,7 @@
 
 Parquet folders cannot be updated in place, and overwriting a folder that a plan
 still reads deletes the data first. Each new state of a table is therefore written
-to a fresh version folder; Spark's commit writes ``_SUCCESS`` last, and readers take
+to a fresh version folder and nothing is ever deleted; Spark's commit writes ``_SUCCESS`` last, and readers take
 the highest version that has it. A failed write leaves an incomplete folder that
 readers skip, so the previous state stays readable. One writer per table is assumed.
 """
@@ -19,11 +19,32 @@ _PREFIX = "v"
 
 
 class SnapshotTable:
-    """A table whose states are complete, numbered Parquet snapshots under ``root``."""
+    """A table whose states are complete, numbered snapshots under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Snapshots are Parquet by default; ``fmt`` and ``options`` choose another file
+    format (such as headerless CSV), and ``schema`` is then needed to read one back.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", options: dict | None = None,
+                 schema=None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
+        self.options = dict(options or {})
+        self.schema = schema
+
+    def _load(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.format(self.fmt).options(**self.options)
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.load(list(folders) if len(folders) > 1 else folders[0])
+
+    def folder(self, version: int | None = None) -> str:
+        """The folder holding snapshot ``version`` (default: the newest complete one)."""
+        done = self._complete()
+        if not done:
+            raise FileNotFoundError(f"no complete snapshot under {self.root}")
+        return f"{self.root}/{done[max(done) if version is None else version]}"
 
     def _complete(self) -> dict[int, str]:
         found: dict[int, str] = {}
@@ -53,14 +74,14 @@ class SnapshotTable:
         if not done:
             raise FileNotFoundError(f"no complete snapshot under {self.root}")
         chosen = max(done) if version is None else version
-        return self.spark.read.parquet(f"{self.root}/{done[chosen]}")
+        return self._load(f"{self.root}/{done[chosen]}")
 
     def read_all(self) -> DataFrame:
         """Every complete snapshot together, for tables kept as one part per batch."""
         done = self._complete()
         if not done:
             raise FileNotFoundError(f"no complete snapshot under {self.root}")
-        return self.spark.read.parquet(*[f"{self.root}/{done[v]}" for v in sorted(done)])
+        return self._load(*[f"{self.root}/{done[v]}" for v in sorted(done)])
 
     def read_or(self, empty: DataFrame) -> DataFrame:
         """The newest snapshot, or ``empty`` when none is complete yet."""
@@ -78,7 +99,7 @@ class SnapshotTable:
                      if n.startswith(_PREFIX) and n[len(_PREFIX):].split(".", 1)[0].isdigit()]
             version = max(every, default=0) + 1
         elif version in done:
-            return self.spark.read.parquet(f"{self.root}/{done[version]}")
+            return self._load(f"{self.root}/{done[version]}")
         folder = f"{self.root}/{_PREFIX}{version:010d}.{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(folder)
-        return self.spark.read.parquet(folder)
+        df.write.mode("errorifexists").format(self.fmt).options(**self.options).save(folder)
+        return self._load(folder)

@@ -105,7 +105,7 @@ def create_case_database(spark: SparkSession, tables: dict[str, DataFrame], name
                          location: str) -> DataFrame:
     """Create the namespace if absent and save each feed in it, replacing earlier copies."""
     catalog.create_database(spark, namespace, location)
-    return catalog.import_tables(spark, namespace, tables)
+    return catalog.import_tables(spark, namespace, tables, location)
 
 
 def alter_date_to_timestamp(national: DataFrame, store: SnapshotTable) -> tuple[DataFrame, int]:

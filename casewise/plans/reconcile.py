@@ -13,6 +13,7 @@ with adaptive execution coalescing or splitting partitions at run time.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from casewise import session
 from casewise.functions.dates import DAY_FIRST, ISO, iso_text, sql_day_first, sql_iso, strict_day
 from casewise.functions.numbers import digits_to
 from casewise.operators.schema import rename_slashed
+from casewise.operators.snapshots import SnapshotTable
 from casewise.sinks import files
-from casewise.sources import catalog, feeds
+from casewise.sources import catalog, feeds, storage
 
 log = logging.getLogger(__name__)
 
@@ -95,17 +97,25 @@ def report(spark: SparkSession, folder: str, with_day: bool = False) -> DataFram
     return full if with_day else full.drop("day")
 
 
+def report_output(spark: SparkSession, output_path: str) -> SnapshotTable:
+    """The report's output folder: each run adds a complete headerless-CSV version; readers take the newest."""
+    return SnapshotTable(spark, output_path, fmt="csv", options={"header": "false", **feeds.KEEP_SPACES},
+                         schema=REPORT_SCHEMA)
+
+
 def reconcile_feeds(spark: SparkSession, national_path: str, global_path: str, output_path: str,
                     fmt: str = "csv") -> DataFrame:
     """The daily job: read both feeds, check their columns, write the sorted report as headerless CSV.
 
-    The output folder is replaced. The sort is one range-partitioned exchange, so
-    part files follow one another in report order. Returns the sorted report.
+    Each run replaces the report in ``output_path`` by adding a new complete
+    version folder (the previous one stays, nothing is deleted); see
+    :func:`report_output`. The sort is one range-partitioned exchange, so part
+    files follow one another in report order. Returns the sorted report.
     """
     national = feeds.read_feed(spark, national_path, feeds.NATIONAL_SCHEMA, fmt)
     world = feeds.read_feed(spark, global_path, feeds.GLOBAL_SCHEMA, fmt)
     result = build_report(national, world).orderBy("Province", "Date", "Confirmed")
-    files.write_csv(result, output_path, header=False, mode="overwrite")
+    report_output(spark, output_path).publish(result)
     return result
 
 
@@ -151,20 +161,25 @@ PUBLISHED_SCHEMA = ("FinalDate STRING, Country STRING, Province STRING, Latitude
 
 
 def publish_report_table(spark: SparkSession, report_df: DataFrame, table: str, path: str) -> DataFrame:
-    """Publish a report as a typed, CSV-backed SQL table at ``path`` and read it back.
+    """Publish a report as a typed, CSV-backed SQL table under ``path`` and read it back.
 
-    The table is dropped (its files stay) and declared again, then its contents are
-    replaced with ``INSERT OVERWRITE``, so publishing twice leaves the same rows.
+    The table is dropped (an external table: its files stay) and declared again
+    over a new, empty version folder under ``path``, then filled from the report
+    view; so publishing twice leaves the same rows and no file is deleted.
     """
     view = f"{table}_source"
     report_df.createOrReplaceTempView(view)
+    versions = [int(n[1:].split(".")[0]) for n in storage.list_children(spark, path)
+                if n.startswith("v") and n[1:].split(".")[0].isdigit()]
+    location = f"{path.rstrip('/')}/v{max(versions, default=0) + 1:010d}.{uuid.uuid4().hex[:8]}"
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
         f"CREATE TABLE {table} ({PUBLISHED_SCHEMA}) USING CSV "
-        f"OPTIONS (path '{path}', header 'true', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
+        f"OPTIONS (path '{location}', header 'true', ignoreLeadingWhiteSpace 'false', "
+        f"ignoreTrailingWhiteSpace 'false')"
     )
     spark.sql(
-        f"INSERT OVERWRITE TABLE {table} "
+        f"INSERT INTO TABLE {table} "
         f"SELECT Date, Country, Province, Latitude, Longitude, CAST(Confirmed AS INT), "
         f"CAST(CASE WHEN Recovered RLIKE '^[0-9]+$' THEN TRY_CAST(Recovered AS INT) END AS INT), "
         f"CAST(Deaths AS INT) FROM {view} ORDER BY Province, Confirmed, Date"

@@ -64,8 +64,12 @@ def test_csv_feeds_bind_by_name_even_when_reordered(spark, tmp_root):
     result = reconcile.reconcile_feeds(spark, n_path, g_path, out).collect()
     assert [tuple(r) for r in result] == [("2020-03-08", "Arvenia", "Ostmark", 50.0, -50.0, 7, 4, 2),
                                           ("2020-03-09", None, "Quellin", None, None, 3, None, None)]
-    written = spark.read.schema(reconcile.REPORT_SCHEMA).csv(out).collect()
+    written = reconcile.report_output(spark, out).read().collect()
     assert sorted(map(tuple, written), key=str) == sorted(map(tuple, result), key=str)
+    reconcile.reconcile_feeds(spark, n_path, g_path, out)
+    assert reconcile.report_output(spark, out).versions() == [1, 2]
+    assert sorted(map(tuple, reconcile.report_output(spark, out).read().collect()), key=str) == sorted(
+        map(tuple, result), key=str)
 
 
 def test_report_keeps_unmatched_rows_and_fans_out_repeats(spark):
