@@ -245,6 +245,13 @@ def region_series_query(spark: SparkSession, folder: str) -> DataFrame:
     return region_series(feeds.national(spark, folder))
 
 
+def region_series_folders_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the per-region series as one folder per region and return the rows read back."""
+    out = f"{session.run_folder(spark, 'region_series')}/series"
+    write_region_series(feeds.national(spark, folder), out)
+    return spark.read.parquet(out).select("prname", "day", *COUNT_COLUMNS)
+
+
 def pivot_confirmed_wide_query(spark: SparkSession, folder: str) -> DataFrame:
     return pivot_confirmed_wide(feeds.national(spark, folder))
 
@@ -311,3 +318,6 @@ SELECT prname, list({{'day': day, 'numconf': numconf, 'numdeaths': numdeaths, 'n
                    numrecover NULLS FIRST, numtoday NULLS FIRST, numdeathstoday NULLS FIRST,
                    numtestedtoday NULLS FIRST, numrecoveredtoday NULLS FIRST) AS series
 FROM (SELECT {sql_day_first('date')} AS day, * FROM region_reports) r GROUP BY prname"""
+REGION_SERIES_FOLDERS_SQL = f"""
+SELECT prname, {sql_day_first('date')} AS day, numconf, numdeaths, numtested, numrecover, numtoday, numdeathstoday,
+       numtestedtoday, numrecoveredtoday FROM region_reports"""

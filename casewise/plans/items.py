@@ -177,6 +177,17 @@ def replay_item_requests_query(spark: SparkSession, folder: str) -> DataFrame:
     return publish_with_rejects(spark, "replay_item_requests", state, rejects)
 
 
+def upload_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the stored ``.csv`` uploads that the store refuses, with the reason."""
+    _, rejected = split_upload_files(_files(spark, folder))
+    return rejected.select("path", "line_no", "line", "reason")
+
+
+def put_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored PUT requests that are refused, with the reason."""
+    return put_requests(_requests(spark, folder))[1]
+
+
 def load_upload_manifest(spark: SparkSession, files: DataFrame, manifest: DataFrame, rejects_path: str) -> DataFrame:
     """Split exactly the listed files into named fields; rejected lines are written to ``rejects_path``."""
     accepted, rejected = load_manifest(files, manifest)
@@ -267,3 +278,18 @@ SELECT {", ".join(ITEM_FIELDS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, src DESC, path DESC NULLS LAST,
                                                         line_no DESC NULLS LAST, request_id DESC NULLS LAST) AS rn
   FROM events) x WHERE rn = 1 AND NOT deleted"""
+
+UPLOAD_REJECTS_SQL = f"""
+SELECT path, line_no, line,
+       CASE WHEN len(parts) < 11 THEN printf('%d fields, 11 needed', len(parts)) ELSE 'empty id' END AS reason
+FROM ({UPLOAD_LINES_SQL}) u WHERE status = 'rejected'"""
+
+PUT_REJECTS_SQL = """
+SELECT request_id,
+       CASE WHEN v IS NULL THEN 'body is not one JSON object'
+            WHEN coalesce(json_type(v, '$.id'), '') <> 'VARCHAR' THEN 'id is missing or not a JSON string'
+            ELSE 'id is empty' END AS reason
+FROM (SELECT request_id, CASE WHEN json_valid(body) AND json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT'
+                              THEN body END AS v
+      FROM item_requests WHERE method = 'PUT') p
+WHERE v IS NULL OR coalesce(json_type(v, '$.id'), '') <> 'VARCHAR' OR json_extract_string(v, '$.id') = ''"""
