@@ -131,8 +131,22 @@ def max_daily_cases(national: DataFrame) -> DataFrame:
     return national.agg(F.max("numtoday").alias("max_numtoday"))
 
 
-def region_series(national: DataFrame) -> DataFrame:
-    """One row per region with all its rows as a day-ordered array (NULL days first)."""
+class GroupTooLargeError(ValueError):
+    """A group would not fit in one row; write it as folders instead."""
+
+
+def region_series(national: DataFrame, max_elements: int = 1_000_000) -> DataFrame:
+    """One row per region with all its rows as a day-ordered array (NULL days first).
+
+    A region's series grows with the days reported, not with the number of
+    regions, so it normally fits in one row. A cheap count per region runs first;
+    a region above ``max_elements`` rows fails the query before any array is built,
+    and :func:`write_region_series` writes such regions as folders instead.
+    """
+    largest = national.groupBy("prname").count().agg(F.max("count")).first()[0] or 0
+    if largest > max_elements:
+        raise GroupTooLargeError(f"a region holds {largest} rows, more than {max_elements} for one row; "
+                                 "use write_region_series")
     elements = [strict_day("date", DAY_FIRST).alias("day")] + COUNT_COLUMNS
     return aggregates.series(national, "prname", elements)
 
