@@ -169,6 +169,18 @@ def pivot_confirmed_wide(national: DataFrame, on_conflict: str = "max") -> DataF
     return aggregates.pivot_wide(cells, "day", "prname", "numconf", on_conflict=on_conflict).orderBy("day")
 
 
+def cases_by_region(national: DataFrame) -> DataFrame:
+    """New cases summed per region name, largest total first; the roll-up row is a name like any other."""
+    return aggregates.group_sum(national, "prname", "numtoday", "Province/Territory", "Confirmed Cases")
+
+
+def recoveries_sorted(national: DataFrame) -> DataFrame:
+    """Daily recoveries listed by region ascending, then by recoveries descending (missing counts last)."""
+    return (national.select(F.col("prname").alias("Province/Territory"), strict_day("date", DAY_FIRST).alias("Date"),
+                            F.col("numrecoveredtoday").alias("Number of Recoveries"))
+            .orderBy(F.col("Province/Territory").asc(), F.col("Number of Recoveries").desc_nulls_last()))
+
+
 def top_days_by_cases(national: DataFrame, k: int) -> DataFrame:
     order = [F.col("numtoday").desc(), F.col("prname").asc(), F.col("date").asc_nulls_first()]
     top = aggregates.top_k(national.where(F.col("numtoday").isNotNull()), k, order)
@@ -259,6 +271,14 @@ def region_series_query(spark: SparkSession, folder: str) -> DataFrame:
     return region_series(feeds.national(spark, folder))
 
 
+def cases_by_region_query(spark: SparkSession, folder: str) -> DataFrame:
+    return cases_by_region(feeds.national(spark, folder))
+
+
+def recoveries_sorted_query(spark: SparkSession, folder: str) -> DataFrame:
+    return recoveries_sorted(feeds.national(spark, folder))
+
+
 def region_series_folders_query(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-region series as one folder per region and return the rows read back."""
     out = f"{session.run_folder(spark, 'region_series')}/series"
@@ -335,3 +355,9 @@ FROM (SELECT {sql_day_first('date')} AS day, * FROM region_reports) r GROUP BY p
 REGION_SERIES_FOLDERS_SQL = f"""
 SELECT prname, {sql_day_first('date')} AS day, numconf, numdeaths, numtested, numrecover, numtoday, numdeathstoday,
        numtestedtoday, numrecoveredtoday FROM region_reports"""
+CASES_BY_REGION_SQL = """
+SELECT prname AS "Province/Territory", CAST(sum(numtoday) AS BIGINT) AS "Confirmed Cases"
+FROM region_reports GROUP BY prname ORDER BY 2 DESC NULLS LAST"""
+RECOVERIES_SORTED_SQL = f"""
+SELECT prname AS "Province/Territory", {sql_day_first('date')} AS "Date", numrecoveredtoday AS "Number of Recoveries"
+FROM region_reports ORDER BY 1 ASC, 3 DESC NULLS LAST"""
