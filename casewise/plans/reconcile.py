@@ -168,11 +168,11 @@ def publish_report_table(spark: SparkSession, report_df: DataFrame, table: str,
     view; so publishing twice leaves the same rows and no file is deleted.
     """
     view = f"{table}_source"
-    report_df.createOrReplaceTempView(view)
+    catalog.temp_view_sql(report_df, view, f"SELECT * FROM {view}")
     versions = [int(n[1:].split(".")[0]) for n in storage.list_children(spark, path)
                 if n.startswith("v") and n[1:].split(".")[0].isdigit()]
     location = f"{path.rstrip('/')}/v{max(versions, default=0) + 1:010d}.{uuid.uuid4().hex[:8]}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    catalog.drop_table(spark, table)
     spark.sql(
         f"CREATE TABLE {table} ({PUBLISHED_SCHEMA}) USING CSV "
         f"OPTIONS (path '{location}', header 'true', ignoreLeadingWhiteSpace 'false', "
