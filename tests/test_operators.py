@@ -134,7 +134,7 @@ def test_jdbc_province_rows_compare_text_exactly(spark, tmp_root):
     rows = warehouse.province_rows(spark, url, warehouse.WAREHOUSE_TABLE, "Ostmark").collect()
     assert [r.jh_province for r in rows] == ["Ostmark"]
     assert jdbc.table_schema(spark, url, warehouse.WAREHOUSE_TABLE).fieldNames()[0] == "jh_date"
-    ranged = jdbc.read_partitioned(spark, url, warehouse.WAREHOUSE_TABLE, "jh_confirmed", 0, 2, 3)
+    ranged = jdbc.read_partitioned(spark, url, warehouse.WAREHOUSE_TABLE, "jh_confirmed", 0, 30, 3)
     assert ranged.rdd.getNumPartitions() == 3 and ranged.count() == 4
 
 
