@@ -26,9 +26,21 @@ def _col(c: str | Column) -> Column:
 
 
 def strict_day(c: str | Column, pattern: str = DAY_FIRST) -> Column:
-    """DateType value of ``c`` when it reads strictly as ``pattern``, else NULL."""
+    """DateType value of ``c`` when it reads strictly as ``pattern``, else NULL.
+
+    Once the shape is checked, the text is rearranged to ISO order and cast; the
+    cast rejects days that do not exist (``31-04-2020``). This is cheaper per row
+    than a pattern-driven parser and accepts exactly the same texts.
+    """
     text = _col(c)
-    return F.when(text.rlike(_SHAPES[pattern]), F.try_to_date(text, pattern))
+    if pattern == ISO:
+        iso = text
+    elif pattern == DAY_FIRST:
+        iso = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"),
+                       F.substring(text, 1, 2))
+    else:
+        raise ValueError(f"unsupported day pattern {pattern!r}")
+    return F.when(text.rlike(_SHAPES[pattern]), iso.try_cast("date"))
 
 
 def strict_midnight(c: str | Column, pattern: str = DAY_FIRST) -> Column:
