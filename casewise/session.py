@@ -8,10 +8,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, app_name: str = "casewise", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "casewise", shuffle_partitions: int | None = None,
+                  initial_partitions: int | None = None, advisory_partition_bytes: str | None = None) -> SparkSession:
     """Return a session with adaptive execution on and the UI off.
 
-    On a cluster pass ``master=None`` and let ``spark-submit`` decide.
+    On a cluster pass ``master=None`` and let ``spark-submit`` decide. For large
+    inputs give ``initial_partitions`` generously (for example a few times the
+    cluster's cores): adaptive execution starts every shuffle with that many
+    partitions and merges them down to ``advisory_partition_bytes`` each, so
+    partitions fit in executor memory without tuning per job.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -25,6 +30,10 @@ def build_session(master: str | None = None, app_name: str = "casewise", shuffle
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if initial_partitions:
+        builder = builder.config("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(initial_partitions))
+    if advisory_partition_bytes:
+        builder = builder.config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
     return builder.getOrCreate()
 
 
