@@ -56,4 +56,5 @@ def file_upsert(files: DataFrame, root: str, name: str = "file_upsert") -> DataF
     store = SnapshotTable(spark, f"{root}/store")
     rejects = SnapshotTable(spark, f"{root}/rejects")
     run_to_end(files.writeStream.foreachBatch(upsert_batch(store, rejects)), name, f"{root}/checkpoint")
-    return store.read().select(*ITEM_FIELDS)
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in ITEM_FIELDS))
+    return store.read_or(empty).select(*ITEM_FIELDS)
