@@ -311,3 +311,27 @@ def test_report_plan_has_one_sort_pushed_filters_and_no_python(spark):
     assert plan.count("Sort [") == 1 or "TakeOrderedAndProject" in plan
     assert "PushedFilters: [IsNotNull(country_region), EqualTo(country_region,Arvenia)" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_written_report_files_keep_the_sort_order(spark, tmp_root):
+    import csv as pycsv
+    import glob
+
+    root = os.environ["TEST_DATA_DIR"] + "/sf0.01"
+    out = fresh(tmp_root, "sorted")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        reconcile.reconcile_feeds(spark, f"{root}/region_reports.parquet", f"{root}/world_reports.parquet", out,
+                                  "parquet")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    folder = reconcile.report_output(spark, out).folder()
+    parts = sorted(glob.glob(f"{folder}/part-*.csv"))
+    assert len(parts) > 1
+    keys = []
+    for part in parts:
+        with open(part, newline="", encoding="utf-8") as f:
+            for row in pycsv.reader(f):
+                keys.append((row[2], row[0] or "", int(row[5])))
+    assert keys == sorted(keys)
+    assert len(keys) == reconcile.report(spark, root).count()
