@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casewise import session
 from casewise.functions.records import (ITEM_FIELDS, PUT_FIELDS, json_object, json_scalar_text, json_string,
-                                        typed_item, typed_item_json)
+                                        typed_item_json)
 from casewise.operators import keyed
 from casewise.operators.snapshots import SnapshotTable
 from casewise.sources import feeds
@@ -80,13 +80,17 @@ def delete_by_key(store: DataFrame, requests: DataFrame) -> DataFrame:
 def lookup_envelope(store: DataFrame, requests: DataFrame) -> DataFrame:
     """Each GET answered as ``Count``, ``Items`` (typed-attribute JSON array) and ``ScannedCount``.
 
-    The store is unique on ``id``, so a request finds at most one item.
+    The store is unique on ``id``, so a request finds at most one item; the typed
+    JSON is built after the join, only for items that were asked for.
     """
     gets = get_requests(requests)
-    typed = store.select(F.col("id").alias("__id"), typed_item(ITEM_FIELDS).alias("__item"))
-    joined = gets.join(typed, F.col("item_id") == F.col("__id"), "left")
-    count = F.when(F.col("__id").isNotNull(), 1).otherwise(0).cast("int")
-    items = F.when(F.col("__id").isNotNull(), F.to_json(F.array(F.col("__item")))).otherwise(F.lit("[]"))
+    found = store.select(*[F.col(c).alias(f"__{c}") for c in ITEM_FIELDS])
+    joined = gets.join(found, F.col("item_id") == F.col("__id"), "left")
+    item = F.struct(*[F.when(F.col(f"__{c}").isNotNull(), F.struct(F.col(f"__{c}").alias("S"))).alias(c)
+                      for c in ITEM_FIELDS])
+    matched = F.col("__id").isNotNull()
+    count = F.when(matched, 1).otherwise(0).cast("int")
+    items = F.when(matched, F.to_json(F.array(item))).otherwise(F.lit("[]"))
     return joined.select("request_id", count.alias("Count"), items.alias("Items"), count.alias("ScannedCount"))
 
 
