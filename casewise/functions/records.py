@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fields of a daily-count message and the Spark type each is read as.
@@ -72,21 +72,53 @@ def json_scalar_text(obj: Column, field: str) -> Column:
     return F.when(kind.isNotNull() & scalar, F.try_variant_get(obj, f"$.{field}", "string"))
 
 
+MESSAGE_VARIANT_SCHEMA = ", ".join(f"{name} variant" for name, _ in MESSAGE_FIELDS)
+
+
+def _variant_string(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def _variant_int32(v: Column) -> Column:
+    as_long = F.try_variant_get(v, "$", "bigint")
+    return F.when((F.schema_of_variant(v) == "BIGINT") & as_long.between(_INT_MIN, _INT_MAX), as_long.cast("int"))
+
+
 def message_columns(value: str | Column) -> list[Column]:
     """The six typed fields of a daily-count message held as UTF-8 JSON bytes or text.
 
     Strings must be JSON strings and counts JSON integers fitting 32 bits; any other
     kind, a missing field or JSON null gives NULL. Extra fields are ignored, and a
-    value that is not one JSON object gives NULL in all six.
+    value that is not one JSON object gives NULL in all six; of a repeated field
+    the last value counts. The text is parsed once into a struct holding each
+    field as a VARIANT, whose kind is then checked, so even where Spark repeats the
+    expression (a filter pushed below the projection) a field costs one parse.
     """
-    obj = json_object(_col(value).cast("string"))
+    return _fields_of(F.from_json(_col(value).cast("string"), MESSAGE_VARIANT_SCHEMA))
+
+
+def _fields_of(parsed: Column) -> list[Column]:
     out = []
     for name, kind in MESSAGE_FIELDS:
-        expr = json_string(obj, name) if kind == "string" else json_int32(obj, name)
-        out.append(expr.alias(name))
+        v = parsed[name]
+        out.append((_variant_string(v) if kind == "string" else _variant_int32(v)).alias(name))
     return out
 
 
+def with_message_fields(df: DataFrame, value: str = "value", keep: list[str | Column] | None = None) -> DataFrame:
+    """``keep`` and the six message fields of :func:`message_columns`, parsing each message once.
+
+    The parsed struct is its own projection; Spark does not merge an expensive
+    expression into a projection that uses it many times, so each row is parsed
+    once rather than once per field.
+    """
+    keep = keep or []
+    kept = [F.col(k) if isinstance(k, str) else k for k in keep]
+    parsed = df.select(*kept, F.from_json(F.col(value).cast("string"), MESSAGE_VARIANT_SCHEMA).alias("__message"))
+    names = [c for c in parsed.columns if c != "__message"]
+    return parsed.select(*names, *_fields_of(F.col("__message")))
+
+
 def typed_item(columns: list[str]) -> Column:
     """A struct mapping each non-NULL attribute to ``{"S": value}``; NULL attributes are left out by ``to_json``."""
     return F.struct(*[F.when(F.col(c).isNotNull(), F.struct(F.col(c).alias("S"))).alias(c) for c in columns])
