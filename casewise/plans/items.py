@@ -39,8 +39,10 @@ def put_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     JSON string. Attributes take the body's strings as given and numbers as their
     JSON text; absent or null ones, and the daily fields, are NULL.
     """
-    puts = requests.where(F.col("method") == "PUT")
-    obj = json_object(F.col("body"))
+    # The body is parsed once, in its own projection, and every attribute is read from that.
+    puts = requests.where(F.col("method") == "PUT").select("request_id", "sent_at",
+                                                           json_object(F.col("body")).alias("__body"))
+    obj = F.col("__body")
     item_id = json_string(obj, "id")
     reason = (F.when(obj.isNull(), "body is not one JSON object")
               .when(item_id.isNull(), "id is missing or not a JSON string")
