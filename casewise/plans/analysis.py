@@ -361,3 +361,14 @@ FROM region_reports GROUP BY prname ORDER BY 2 DESC NULLS LAST"""
 RECOVERIES_SORTED_SQL = f"""
 SELECT prname AS "Province/Territory", {sql_day_first('date')} AS "Date", numrecoveredtoday AS "Number of Recoveries"
 FROM region_reports ORDER BY 1 ASC, 3 DESC NULLS LAST"""
+DESCRIBE_FEED_TABLES_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'DOUBLE' THEN 'double' WHEN 'BLOB' THEN 'binary'
+                      WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('region_reports', 'world_reports', 'feed_messages', 'upload_files', 'item_requests')"""
+PIVOT_CONFIRMED_WIDE_SQL = f"""
+PIVOT (SELECT DISTINCT {sql_day_first('date')} AS day, prname, numconf FROM region_reports
+       WHERE {sql_day_first('date')} IS NOT NULL) p
+ON prname USING max(numconf) GROUP BY day ORDER BY day"""
