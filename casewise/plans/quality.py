@@ -15,7 +15,7 @@ ROLLUP = "Arvenia"
 NOT_A_REGION = ["Repatriated travellers"]
 
 
-def _checks_as_rows(one_row: DataFrame, feed: str, checks: list[str]) -> DataFrame:
+def _as_check_rows(one_row: DataFrame, feed: str, checks: list[str]) -> DataFrame:
     """Turn a one-row aggregate with one column per check into (feed, check, n) rows."""
     pairs = ", ".join(f"'{c}', CAST(coalesce(`{c}`, 0) AS BIGINT)" for c in checks)
     return one_row.select(F.lit(feed).alias("feed"), F.expr(f"stack({len(checks)}, {pairs}) AS (check, n)"))
@@ -59,8 +59,8 @@ def feed_quality_report(national: DataFrame, world: DataFrame) -> DataFrame:
         F.count(F.when(home_key & (F.col("distinct") >= 2), 1)).alias("repeated_keys"),
     )
     checks = ["rows", "repeated_rows", "bad_date", "repeated_keys"]
-    return reduce(DataFrame.unionByName, [_checks_as_rows(n_counts, "national", checks + ["unmatched_keys"]),
-                                          _checks_as_rows(g_counts, "global", checks)])
+    return reduce(DataFrame.unionByName, [_as_check_rows(n_counts, "national", checks + ["unmatched_keys"]),
+                                          _as_check_rows(g_counts, "global", checks)])
 
 
 def rollup_consistency(national: DataFrame) -> DataFrame:
