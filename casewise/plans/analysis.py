@@ -271,6 +271,15 @@ def region_series_query(spark: SparkSession, folder: str) -> DataFrame:
     return region_series(feeds.national(spark, folder))
 
 
+def world_rows_by_date(world: DataFrame) -> DataFrame:
+    """Every global-feed row, oldest day first by calendar day (unreadable days first), as stored."""
+    return world.orderBy(strict_day("date", ISO).asc_nulls_first())
+
+
+def world_rows_by_date_query(spark: SparkSession, folder: str) -> DataFrame:
+    return world_rows_by_date(feeds.world(spark, folder))
+
+
 def cases_by_region_query(spark: SparkSession, folder: str) -> DataFrame:
     return cases_by_region(feeds.national(spark, folder))
 
@@ -372,3 +381,5 @@ PIVOT_CONFIRMED_WIDE_SQL = f"""
 PIVOT (SELECT DISTINCT {sql_day_first('date')} AS day, prname, numconf FROM region_reports
        WHERE {sql_day_first('date')} IS NOT NULL) p
 ON prname USING max(numconf) GROUP BY day ORDER BY day"""
+WORLD_ROWS_BY_DATE_SQL = f"""
+SELECT * FROM world_reports ORDER BY {sql_iso('date')} NULLS FIRST"""
