@@ -39,22 +39,30 @@ class SnapshotTable:
             reader = reader.schema(self.schema)
         return reader.load(list(folders) if len(folders) > 1 else folders[0])
 
-    def folder(self, version: int | None = None) -> str:
-        """The folder holding snapshot ``version`` (default: the newest complete one)."""
-        done = self._complete()
-        if not done:
-            raise FileNotFoundError(f"no complete snapshot under {self.root}")
-        return f"{self.root}/{done[max(done) if version is None else version]}"
+    def _folders(self) -> list[tuple[int, str]]:
+        """(version, folder name) of every version folder, complete or not, oldest first (one listing)."""
+        found = []
+        for name in storage.list_children(self.spark, self.root):
+            number = name[len(_PREFIX):].split(".", 1)[0]
+            if name.startswith(_PREFIX) and "." in name and number.isdigit():
+                found.append((int(number), name))
+        return sorted(found)
+
+    def _is_complete(self, name: str) -> bool:
+        return storage.exists(self.spark, f"{self.root}/{name}/_SUCCESS")
+
+    def _complete_name(self, version: int | None) -> tuple[int, str] | None:
+        """The newest complete folder (of ``version`` when given), checking folders newest first."""
+        for number, name in reversed(self._folders()):
+            if (version is None or number == version) and self._is_complete(name):
+                return number, name
+        return None
 
     def _complete(self) -> dict[int, str]:
         found: dict[int, str] = {}
-        for name in storage.list_children(self.spark, self.root):
-            if not name.startswith(_PREFIX) or "." not in name:
-                continue
-            number = name[len(_PREFIX):].split(".", 1)[0]
-            if number.isdigit() and storage.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                version = int(number)
-                found[version] = max(found.get(version, name), name)
+        for number, name in self._folders():
+            if self._is_complete(name):
+                found[number] = max(found.get(number, name), name)
         return found
 
     def versions(self) -> list[int]:
@@ -62,19 +70,23 @@ class SnapshotTable:
         return sorted(self._complete())
 
     def latest_version(self) -> int | None:
-        done = self._complete()
-        return max(done) if done else None
+        found = self._complete_name(None)
+        return found[0] if found else None
 
     def has_version(self, version: int) -> bool:
-        return version in self._complete()
+        return self._complete_name(version) is not None
+
+    def folder(self, version: int | None = None) -> str:
+        """The folder holding snapshot ``version`` (default: the newest complete one)."""
+        found = self._complete_name(version)
+        if found is None:
+            which = "" if version is None else f" {version}"
+            raise FileNotFoundError(f"no complete snapshot{which} under {self.root}")
+        return f"{self.root}/{found[1]}"
 
     def read(self, version: int | None = None) -> DataFrame:
         """The snapshot ``version``, or the newest complete one."""
-        done = self._complete()
-        if not done:
-            raise FileNotFoundError(f"no complete snapshot under {self.root}")
-        chosen = max(done) if version is None else version
-        return self._load(f"{self.root}/{done[chosen]}")
+        return self._load(self.folder(version))
 
     def read_all(self) -> DataFrame:
         """Every complete snapshot together, for tables kept as one part per batch."""
@@ -85,7 +97,8 @@ class SnapshotTable:
 
     def read_or(self, empty: DataFrame) -> DataFrame:
         """The newest snapshot, or ``empty`` when none is complete yet."""
-        return self.read() if self._complete() else empty
+        found = self._complete_name(None)
+        return self._load(f"{self.root}/{found[1]}") if found else empty
 
     def publish(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as a new complete snapshot and return it, read back from its files.
@@ -93,13 +106,12 @@ class SnapshotTable:
         With an explicit ``version`` that is already complete the write is skipped,
         which makes a replayed streaming batch harmless.
         """
-        done = self._complete()
         if version is None:
-            every = [int(n[len(_PREFIX):].split(".", 1)[0]) for n in storage.list_children(self.spark, self.root)
-                     if n.startswith(_PREFIX) and n[len(_PREFIX):].split(".", 1)[0].isdigit()]
-            version = max(every, default=0) + 1
-        elif version in done:
-            return self._load(f"{self.root}/{done[version]}")
+            version = max((number for number, _ in self._folders()), default=0) + 1
+        else:
+            found = self._complete_name(version)
+            if found is not None:
+                return self._load(f"{self.root}/{found[1]}")
         folder = f"{self.root}/{_PREFIX}{version:010d}.{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").format(self.fmt).options(**self.options).save(folder)
         return self._load(folder)
