@@ -175,7 +175,7 @@ def publish_report_table(spark: SparkSession, report_df: DataFrame, table: str,
     catalog.drop_table(spark, table)
     spark.sql(
         f"CREATE TABLE {table} ({PUBLISHED_SCHEMA}) USING CSV "
-        f"OPTIONS (path '{location}', header 'true', ignoreLeadingWhiteSpace 'false', "
+        f"OPTIONS (path {catalog.sql_text(location)}, header 'true', ignoreLeadingWhiteSpace 'false', "
         f"ignoreTrailingWhiteSpace 'false')"
     )
     spark.sql(
