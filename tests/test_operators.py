@@ -143,3 +143,15 @@ def test_top_k_and_table_shape(spark):
     top = aggregates.top_k(df, 3, [F.col("n").desc()]).collect()
     assert [(r.rank, r.n) for r in top] == [(1, 19), (2, 18), (3, 17)]
     assert tuple(aggregates.table_shape(df).first()) == (20, 2)
+
+
+def test_delimited_crawler_skips_header_and_short_lines(spark, tmp_root):
+    folder = fresh(tmp_root, "delimited")
+    # Made-up upload lines: a header in the middle, a cut-short line and an empty field.
+    write_text(f"{folder}/a.txt", "k,n,x\na,1,1.5\nk,n,x\nb,2,\nc,3\n")
+    write_text(f"{folder}/b.txt", "d,4,2\n")
+    listing = csv.crawl_delimited(spark, {"things": folder}, "crawled_text", "k,n,x")
+    assert [(r.column_name, r.data_type) for r in listing.collect()] == [("k", "string"), ("n", "bigint"),
+                                                                         ("x", "double")]
+    rows = sorted(tuple(r) for r in spark.table("crawled_text.things").collect())
+    assert rows == [("a", 1, 1.5), ("b", 2, None), ("d", 4, 2.0)]
