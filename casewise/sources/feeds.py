@@ -59,11 +59,14 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, fmt: str = "cs
     """Read a feed, check its columns by name and return exactly ``schema``'s columns and types.
 
     CSV is read as text with its header and each column is cast by name with
-    ``try_cast``, so a missing or reordered column is caught, never shifted.
+    ``try_cast``, so a missing or reordered column is caught, never shifted. With
+    ``enforceSchema`` off, Spark also checks the header of every file against the
+    first one, so a later file whose columns drifted fails the read instead of
+    being bound by position.
     """
     names = schema.fieldNames()
     if fmt == "csv":
-        raw = spark.read.options(header="true", **KEEP_SPACES, **options).csv(path)
+        raw = spark.read.options(header="true", enforceSchema="false", **KEEP_SPACES, **options).csv(path)
     else:
         raw = spark.read.options(**options).format(fmt).load(path)
     check_columns(raw.columns, names, path)

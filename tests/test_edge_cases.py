@@ -56,6 +56,15 @@ def test_drifted_header_fails_naming_missing_columns(spark, tmp_root):
         read_feed(spark, path, GLOBAL_SCHEMA, "csv")
 
 
+def test_a_later_drifted_file_fails_the_read(spark, tmp_root):
+    path = fresh(tmp_root, "two-files")
+    good = world_rows(spark, [("2020-03-08", "Arvenia", "Ostmark", 50.0, 10, "1", 0)])
+    good.coalesce(1).write.option("header", "true").csv(f"{path}/a")
+    good.drop("lat", "long").coalesce(1).write.option("header", "true").csv(f"{path}/b")
+    with pytest.raises(Exception, match="(?i)header|schema|column"):
+        read_feed(spark, f"{path}/*/*.csv", GLOBAL_SCHEMA, "csv").collect()
+
+
 def test_csv_feeds_bind_by_name_even_when_reordered(spark, tmp_root):
     n_path, g_path, out = fresh(tmp_root, "n"), fresh(tmp_root, "g"), fresh(tmp_root, "out")
     national = national_rows(spark, [("Ostmark", "08-03-2020", 7, 1), ("Quellin", "09-03-2020", 3, 1)])
