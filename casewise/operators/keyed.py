@@ -38,3 +38,23 @@ def delete_keys(store: DataFrame, keys: DataFrame, key: str, key_column: str | N
 def lookup(requests: DataFrame, store: DataFrame, request_key: str, key: str) -> DataFrame:
     """Each request joined to the item it names; requests naming no item give no row."""
     return requests.join(store, requests[request_key] == store[key], "inner")
+
+
+def merge_newest(prior: DataFrame, changes: DataFrame, key: str, order: list[str], pick_max: bool = True) -> DataFrame:
+    """Merge ``changes`` into ``prior`` (both unique on ``key``) keeping, per key, the row with the greater order.
+
+    With ``pick_max=False`` the lesser order wins. On equal order the prior row
+    stays, so merging the same changes twice changes nothing. Only the changes'
+    keys and orders meet the prior table: it is joined with them (a small side,
+    which adaptive execution broadcasts), never grouped or shuffled as a whole.
+    """
+    def order_of(df: DataFrame) -> Column:
+        return F.struct(*[F.col(c) for c in order])
+
+    new = changes.select(F.col(key).alias("__key"), order_of(changes).alias("__new"))
+    joined = prior.join(new, prior[key] == new["__key"], "left").withColumn("__old", order_of(prior))
+    beaten = (F.col("__new") > F.col("__old")) if pick_max else (F.col("__new") < F.col("__old"))
+    kept = joined.where(F.col("__new").isNull() | ~beaten).select(*prior.columns)
+    prior_wins = joined.where(F.col("__new").isNotNull() & ~beaten).select(F.col(key).alias("__key"))
+    added = changes.join(prior_wins, changes[key] == prior_wins["__key"], "left_anti")
+    return kept.unionByName(added.select(*prior.columns))

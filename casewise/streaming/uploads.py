@@ -5,7 +5,8 @@ binary-file source), or from a stored listing of files. Each micro-batch splits
 files into lines, writes rejected lines, reduces the accepted lines to the newest
 per id and merges them with the previous store snapshot, comparing (arrived_at,
 path, line number), so a late file still wins when it arrived last. The snapshot is
-numbered after the batch, which makes a replayed batch a no-op.
+numbered after the batch, which makes a replayed batch a no-op. The merge joins the
+stored items with the batch's ids only, so the store is rewritten but not shuffled.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def upsert_batch(store: SnapshotTable, rejects: SnapshotTable):
             rejects.publish(rejected, version)
         newest = keyed.newest_per_key(accepted, "id", LINE_ORDER, STORE_COLUMNS)
         if store.latest_version() is not None:
-            newest = keyed.newest_per_key(store.read().unionByName(newest), "id", LINE_ORDER, STORE_COLUMNS)
+            newest = keyed.merge_newest(store.read(), newest, "id", LINE_ORDER)
         store.publish(newest, version)
 
     return apply

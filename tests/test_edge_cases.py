@@ -346,3 +346,17 @@ def test_written_report_files_keep_the_sort_order(spark, tmp_root):
                 keys.append((row[2], row[0] or "", int(row[5])))
     assert keys == sorted(keys)
     assert len(keys) == reconcile.report(spark, root).count()
+
+
+def test_merge_newest_keeps_the_greater_order_and_is_idempotent(spark):
+    prior = spark.createDataFrame([("a", 1, "old"), ("b", 5, "old"), ("c", 2, "old")], "k string, seq int, v string")
+    changes = spark.createDataFrame([("a", 2, "new"), ("b", 4, "new"), ("d", 1, "new"), ("c", 2, "tie")],
+                                    "k string, seq int, v string")
+    merged = keyed.merge_newest(prior, changes, "k", ["seq"])
+    assert sorted(map(tuple, merged.collect())) == [("a", 2, "new"), ("b", 5, "old"), ("c", 2, "old"),
+                                                    ("d", 1, "new")]
+    again = keyed.merge_newest(merged, changes, "k", ["seq"])
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+    least = keyed.merge_newest(prior, changes, "k", ["seq"], pick_max=False)
+    assert sorted(map(tuple, least.collect())) == [("a", 1, "old"), ("b", 4, "new"), ("c", 2, "old"),
+                                                   ("d", 1, "new")]
