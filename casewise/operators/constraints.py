@@ -26,10 +26,11 @@ def foreign_key_violations(child: DataFrame, parent: DataFrame, child_key: list[
                            count_name: str = "n") -> DataFrame:
     """Distinct child keys (no NULL part) with no equal parent key, with how many child rows hold each.
 
-    The child is reduced to distinct keys first, then anti-joined to the parent's keys.
+    Both sides are reduced to distinct keys first (aggregated per task, so a key
+    repeated a million times costs one row per task), then anti-joined.
     """
     counted = child.dropna(subset=child_key).groupBy(*child_key).agg(F.count(F.lit(1)).alias(count_name))
-    keys = parent.select(*[F.col(p).alias(f"__p{i}") for i, p in enumerate(parent_key)])
+    keys = parent.select(*[F.col(p).alias(f"__p{i}") for i, p in enumerate(parent_key)]).distinct()
     cond = None
     for i, c in enumerate(child_key):
         part = F.col(c) == F.col(f"__p{i}")

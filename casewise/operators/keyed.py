@@ -30,8 +30,11 @@ def upsert(store: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 
 def delete_keys(store: DataFrame, keys: DataFrame, key: str, key_column: str | None = None) -> DataFrame:
-    """Remove every item whose key equals one in ``keys``; absent keys change nothing."""
-    names = keys.select(F.col(key_column or key).alias(key)).where(F.col(key).isNotNull())
+    """Remove every item whose key equals one in ``keys``; absent keys change nothing.
+
+    The keys are made distinct first, so many deletes of one item do not skew the join.
+    """
+    names = keys.select(F.col(key_column or key).alias(key)).where(F.col(key).isNotNull()).distinct()
     return store.join(names, key, "left_anti")
 
 
