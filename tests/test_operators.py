@@ -155,3 +155,16 @@ def test_delimited_crawler_skips_header_and_short_lines(spark, tmp_root):
                                                                          ("x", "double")]
     rows = sorted(tuple(r) for r in spark.table("crawled_text.things").collect())
     assert rows == [("a", 1, 1.5), ("b", 2, None), ("d", 4, 2.0)]
+
+
+def test_case_database_twice_gives_the_same_counts(spark, tmp_root):
+    national = spark.createDataFrame([(1, "A", "a", "08-03-2020", 1, 0, None, None, 1.0, 1, 0, None, None)] * 3,
+                                     NATIONAL_SCHEMA)
+    world = spark.createDataFrame([("2020-03-08", "X", None, None, None, None, None, 0)], GLOBAL_SCHEMA)
+    tables = {"region_reports": national, "world_reports": world}
+    first = sorted(tuple(r) for r in analysis.create_case_database(spark, tables, "case_twice",
+                                                                    fresh(tmp_root, "db1")).collect())
+    second = sorted(tuple(r) for r in analysis.create_case_database(spark, tables, "case_twice",
+                                                                     fresh(tmp_root, "db2")).collect())
+    assert first == second == [("region_reports", 3), ("world_reports", 1)]
+    assert spark.table("case_twice.region_reports").columns == national.columns
