@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from casewise.functions.dates import strict_day
 from casewise.functions.numbers import digits_to, finite_decimal, whole_number
 from casewise.functions.records import TYPED_ITEM_SCHEMA, message_columns, split_line, typed_item_json
+from casewise.operators import keyed
+from casewise.operators.aggregates import latest_values
 
 DATE_TEXT = st.one_of(
     st.dates(min_value=dt.date(1, 1, 1), max_value=dt.date(9999, 12, 31)).map(lambda d: d.strftime("%d-%m-%Y")),
@@ -140,3 +142,61 @@ def test_message_fields_match_python(spark, objects):
     rows = df.select(*message_columns("value")).collect()
     for t, r in zip(texts, rows):
         assert list(r) == python_message(t), t
+
+
+ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(0, 5)),
+                          st.one_of(st.none(), st.integers(-3, 3))), min_size=1, max_size=60)
+
+
+def python_latest(rows):
+    out = {}
+    for k in {r[0] for r in rows}:
+        dated = [(d, m) for kk, d, m in rows if kk == k and d is not None and m is not None]
+        if not dated:
+            out[k] = None
+        else:
+            last = max(d for d, _ in dated)
+            out[k] = max(m for d, m in dated if d == last)
+    return out
+
+
+@settings(max_examples=10, deadline=None)
+@given(ROWS)
+def test_latest_values_match_python(spark, rows):
+    # Made-up regions, days and cumulative counts, with NULLs, ties and falling values.
+    df = spark.createDataFrame(rows, "k string, d int, m int")
+    got = {r.k: r.m for r in latest_values(df, ["k"], "d", ["m"]).collect()}
+    assert got == python_latest(rows)
+
+
+WRITES = st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "x", "y"]), st.integers(0, 20),
+                            st.integers(0, 3), st.text(max_size=3)), min_size=1, max_size=80)
+
+
+def python_newest(rows):
+    best = {}
+    for k, a, b, v in rows:
+        if k not in best or (a, b, v) > best[k]:
+            best[k] = (a, b, v)
+    return best
+
+
+@settings(max_examples=10, deadline=None)
+@given(WRITES)
+def test_newest_per_key_matches_python(spark, rows):
+    df = spark.createDataFrame(rows, "k string, a int, b int, v string").repartition(4)
+    got = {r.k: (r.a, r.b, r.v) for r in keyed.newest_per_key(df, "k", ["a", "b", "v"], ["k", "a", "b", "v"]).collect()}
+    assert got == python_newest(rows)
+
+
+@settings(max_examples=10, deadline=None)
+@given(WRITES, WRITES)
+def test_merge_newest_matches_newest_of_both(spark, first, second):
+    prior = keyed.newest_per_key(spark.createDataFrame(first, "k string, a int, b int, v string"), "k",
+                                 ["a", "b", "v"], ["k", "a", "b", "v"])
+    changes = keyed.newest_per_key(spark.createDataFrame(second, "k string, a int, b int, v string"), "k",
+                                   ["a", "b", "v"], ["k", "a", "b", "v"])
+    merged = keyed.merge_newest(prior, changes, "k", ["a", "b", "v"])
+    got = {r.k: (r.a, r.b, r.v) for r in merged.collect()}
+    assert merged.count() == len(got)
+    assert got == python_newest(first + second)
