@@ -58,13 +58,6 @@ def json_string(obj: Column, field: str) -> Column:
     return F.when(json_kind(obj, field) == "STRING", F.try_variant_get(obj, f"$.{field}", "string"))
 
 
-def json_int32(obj: Column, field: str) -> Column:
-    """The field when it is a JSON integer that fits 32 bits, else NULL (a quoted number gives NULL)."""
-    as_long = F.try_variant_get(obj, f"$.{field}", "bigint")
-    ok = (json_kind(obj, field) == "BIGINT") & as_long.between(_INT_MIN, _INT_MAX)
-    return F.when(ok, as_long.cast("int"))
-
-
 def json_scalar_text(obj: Column, field: str) -> Column:
     """A string field as given, or a number as its JSON text; NULL when absent, null or nested."""
     kind = json_kind(obj, field)

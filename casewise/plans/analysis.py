@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casewise import session
 from casewise.functions.dates import DAY_FIRST, ISO, sql_day_first, sql_iso, strict_day, strict_midnight
 from casewise.operators import aggregates, constraints, filters
+from casewise.operators.schema import cast_column, fill_nulls
 from casewise.operators.snapshots import SnapshotTable
 from casewise.sources import catalog, feeds
 from casewise.sources.csv import create_csv_table
@@ -91,11 +92,6 @@ def text_table_by_date_desc(spark: SparkSession, csv_path: str, table: str) -> D
     return text.orderBy(strict_day("date", DAY_FIRST).desc_nulls_last())
 
 
-def feed_as_text(national: DataFrame) -> DataFrame:
-    """Every column as text: integers in plain decimal, doubles in Spark's shortest form, NULL kept."""
-    return national.select(*[F.col(c).cast("string").alias(c) for c in national.columns])
-
-
 def describe_feed_tables(spark: SparkSession, folder: str) -> DataFrame:
     names = ["region_reports", "world_reports", "feed_messages", "upload_files", "item_requests"]
     return catalog.describe({n: feeds.table(spark, folder, n) for n in names})
@@ -114,8 +110,7 @@ def alter_date_to_timestamp(national: DataFrame, store: SnapshotTable) -> tuple[
     Returns the new snapshot and how many non-NULL texts became NULL.
     """
     converted = strict_midnight("date")
-    cols = [converted.alias("date") if c == "date" else F.col(c) for c in national.columns]
-    snapshot = store.publish(national.select(*cols))
+    snapshot = store.publish(cast_column(national, "date", converted))
     lost = national.agg(F.count(F.when(F.col("date").isNotNull() & converted.isNull(), 1))).first()[0]
     log.info("date to timestamp: %d non-NULL texts became NULL", lost)
     return snapshot, lost
@@ -124,7 +119,7 @@ def alter_date_to_timestamp(national: DataFrame, store: SnapshotTable) -> tuple[
 def drop_and_fill(national: DataFrame) -> DataFrame:
     """Drop the unused columns and read missing test and recovery counts as zero."""
     fills = {c: 0 for c in ["numtested", "numrecover", "numtestedtoday", "numrecoveredtoday"]}
-    return national.drop("pruid", "prnamefr", "percentactive").fillna(fills)
+    return fill_nulls(national.drop("pruid", "prnamefr", "percentactive"), fills)
 
 
 def max_daily_cases(national: DataFrame) -> DataFrame:

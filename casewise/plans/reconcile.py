@@ -197,7 +197,7 @@ def publish_report_table_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_report_parquet(report_df: DataFrame, path: str) -> DataFrame:
     """Export a report's full contents as Parquet files to ``path`` and return them as read back."""
-    report_df.write.mode("errorifexists").parquet(path)
+    files.export_parquet(report_df, path)
     return report_df.sparkSession.read.parquet(path)
 
 

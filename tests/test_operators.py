@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casewise.operators import aggregates
 from casewise.operators.schema import apply_mapping, lost_in_conversion, value_classes
 from casewise.operators.snapshots import SnapshotTable
-from casewise.plans import analysis, warehouse
+from casewise.plans import analysis, items, warehouse
 from casewise.sinks import files
 from casewise.sources import csv, jdbc, uploads
 from casewise.sources.feeds import GLOBAL_SCHEMA, NATIONAL_SCHEMA
@@ -168,3 +168,13 @@ def test_case_database_twice_gives_the_same_counts(spark, tmp_root):
                                                                      fresh(tmp_root, "db2")).collect())
     assert first == second == [("region_reports", 3), ("world_reports", 1)]
     assert spark.table("case_twice.region_reports").columns == national.columns
+
+
+def test_upload_folder_reads_as_a_file_listing(spark, tmp_root):
+    folder = fresh(tmp_root, "uploads-batch")
+    write_text(f"{folder}/2020/03/09/batch-1.csv", "a,P,d,1,,,,,,,\r\nb,P,d,2,,,,,,,\n")
+    write_text(f"{folder}/2020/03/09/batch-2.csv.tmp", "z,P,d,1,,,,,,,\n")
+    listing = uploads.read_upload_folder(spark, folder)
+    assert listing.columns == ["path", "arrived_at", "size", "body"] and listing.count() == 1
+    store, _ = items.upload_store(listing)
+    assert sorted((r.id, r.numconf) for r in store.collect()) == [("a", "1"), ("b", "2")]
