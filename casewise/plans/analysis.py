@@ -266,6 +266,23 @@ def region_series_query(spark: SparkSession, folder: str) -> DataFrame:
     return region_series(feeds.national(spark, folder))
 
 
+def missing_report_days(national: DataFrame) -> DataFrame:
+    """Per region, each day between its first and last readable report day that has no national row.
+
+    The expected days come from ``sequence`` over each region's span, so their
+    number is bounded by the calendar, not by the data; the present days are made
+    distinct before the anti-join.
+    """
+    days = national.select("prname", strict_day("date", DAY_FIRST).alias("day")).where(F.col("day").isNotNull())
+    spans = days.groupBy("prname").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    expected = spans.select("prname", F.explode(F.sequence("first", "last")).alias("day"))
+    return expected.join(days.distinct(), ["prname", "day"], "left_anti")
+
+
+def missing_report_days_query(spark: SparkSession, folder: str) -> DataFrame:
+    return missing_report_days(feeds.national(spark, folder))
+
+
 def world_rows_by_date(world: DataFrame) -> DataFrame:
     """Every global-feed row, oldest day first by calendar day (unreadable days first), as stored."""
     return world.orderBy(strict_day("date", ISO).asc_nulls_first())
@@ -378,3 +395,9 @@ PIVOT (SELECT DISTINCT {sql_day_first('date')} AS day, prname, numconf FROM regi
 ON prname USING max(numconf) GROUP BY day ORDER BY day"""
 WORLD_ROWS_BY_DATE_SQL = f"""
 SELECT * FROM world_reports ORDER BY {sql_iso('date')} NULLS FIRST"""
+MISSING_REPORT_DAYS_SQL = f"""
+WITH d AS (SELECT DISTINCT prname, {sql_day_first('date')} AS day FROM region_reports
+           WHERE {sql_day_first('date')} IS NOT NULL),
+s AS (SELECT prname, min(day) AS first_day, max(day) AS last_day FROM d GROUP BY prname),
+e AS (SELECT prname, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM s)
+SELECT prname, day FROM e EXCEPT SELECT prname, day FROM d"""
