@@ -4,7 +4,13 @@ Jobs:
 
 * ``reconcile-feeds NATIONAL GLOBAL OUTPUT`` — the daily report from two CSV feeds;
 * ``reconcile-from-catalog JOB_NAME OUTPUT`` — the same report from catalog tables, appended as CSV;
-* ``load-warehouse JOB_NAME TEMP_DIR GLOBAL URL`` — map and conform the global feed and append it over JDBC.
+* ``load-warehouse JOB_NAME TEMP_DIR GLOBAL URL`` — map and conform the global feed and append it over JDBC;
+* ``upsert-uploads UPLOAD_FOLDER ROOT`` — apply newly arrived ``.csv`` files to the item store under ROOT;
+* ``latest-by-province ROOT (--kafka SERVERS TOPIC | --stored FOLDER NAME)`` — bring the table of each
+  province's newest report under ROOT up to date from the message topic.
+
+The two stream jobs process what has arrived since their last run (their checkpoint is under ROOT) and stop,
+so a scheduler can run them as often as it likes.
 """
 
 from __future__ import annotations
@@ -41,6 +47,16 @@ def parse(argv: list[str]) -> argparse.Namespace:
     wh.add_argument("--table", default="jh_table")
     wh.add_argument("--format", default="csv")
     wh.add_argument("--create", action="store_true", help="create the table first")
+    up = jobs.add_parser("upsert-uploads", help="apply newly arrived .csv upload files to the item store")
+    up.add_argument("upload_folder")
+    up.add_argument("root")
+    up.add_argument("--files-per-batch", type=int, default=None)
+
+    lp = jobs.add_parser("latest-by-province", help="keep each province's newest report from the topic")
+    lp.add_argument("root")
+    source = lp.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
+    source.add_argument("--stored", nargs=2, metavar=("FOLDER", "NAME"))
     return parser.parse_args(argv)
 
 
@@ -60,6 +76,21 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
         reconcile.reconcile_from_catalog(spark, args.job_name, args.database, args.output_path, args.national_table,
                                          args.global_table)
         summary = {"job": args.job_name, "output": args.output_path}
+    elif args.job == "upsert-uploads":
+        from casewise.streaming import uploads
+
+        files = uploads.upload_folder_source(spark, args.upload_folder, files_per_batch=args.files_per_batch)
+        store = uploads.file_upsert(files, args.root)
+        summary = {"job": args.job, "items": store.count()}
+    elif args.job == "latest-by-province":
+        from casewise.streaming import messages, topics
+
+        if args.kafka:
+            records = topics.kafka_source(spark, args.kafka[0], args.kafka[1])
+        else:
+            records = topics.stored_table_source(spark, args.stored[0], args.stored[1])
+        table = messages.latest_by_province(records, f"{args.root}/table", f"{args.root}/checkpoint")
+        summary = {"job": args.job, "provinces": table.count()}
     else:
         from casewise.plans import warehouse
         from casewise.sources import feeds

@@ -25,10 +25,14 @@ STORE_COLUMNS = ITEM_FIELDS + LINE_ORDER
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def upload_folder_source(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
+def upload_folder_source(spark: SparkSession, folder: str, glob: str = "*.csv",
+                         files_per_batch: int | None = None) -> DataFrame:
     """New files under ``folder`` whose names match ``glob``, as (path, arrived_at, size, body)."""
-    raw = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
-           .option("recursiveFileLookup", "true").load(folder))
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", glob)
+              .option("recursiveFileLookup", "true"))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.load(folder)
     return raw.select("path", F.col("modificationTime").alias("arrived_at"), F.col("length").alias("size"),
                       F.col("content").alias("body"))
 

@@ -41,3 +41,19 @@ def test_daily_catalog_and_warehouse_jobs(spark, tmp_root):
     url = f"jdbc:derby:memory:cli_{uuid.uuid4().hex[:8]};create=true"
     summary = cli.main(["load-warehouse", "load", fresh(tmp_root, "tmp"), g_path, url, "--create"], spark=spark)
     assert summary["lost_in_conversion"]["jh_date"] == 1 and summary["lost_in_conversion"]["jh_recovered"] == 1
+
+
+def test_stream_jobs_pick_up_only_new_input(spark, tmp_root):
+    folder, root = fresh(tmp_root, "incoming"), fresh(tmp_root, "store")
+    os.makedirs(f"{folder}/2020/03/09")
+    with open(f"{folder}/2020/03/09/batch-1.csv", "w") as f:
+        f.write("a,P,d,1,,,,,,,\n")
+    assert cli.main(["upsert-uploads", folder, root], spark=spark)["items"] == 1
+    with open(f"{folder}/2020/03/09/batch-2.csv", "w") as f:
+        f.write("b,P,d,1,,,,,,,\n")
+    assert cli.main(["upsert-uploads", folder, root, "--files-per-batch", "1"], spark=spark)["items"] == 2
+
+    source = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    latest = cli.main(["latest-by-province", fresh(tmp_root, "latest"), "--stored", source, "feed_messages"],
+                      spark=spark)
+    assert latest["provinces"] > 0
