@@ -200,3 +200,24 @@ def test_merge_newest_matches_newest_of_both(spark, first, second):
     got = {r.k: (r.a, r.b, r.v) for r in merged.collect()}
     assert merged.count() == len(got)
     assert got == python_newest(first + second)
+
+
+ISO_TEXT = st.one_of(
+    st.tuples(st.integers(0, 9999), st.integers(0, 19), st.integers(0, 39)).map(lambda t: f"{t[0]:04d}-{t[1]:02d}-{t[2]:02d}"),
+    st.tuples(st.integers(0, 99), st.integers(1, 12), st.integers(1, 31)).map(lambda t: f"{t[1]}/{t[2]}/{t[0]:02d}"),
+    st.text(alphabet="0123456789-/ T:", max_size=14),
+)
+
+
+def python_iso(text):
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        return None
+    return python_day(f"{text[8:10]}-{text[5:7]}-{text[0:4]}")
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(ISO_TEXT, min_size=50, max_size=200))
+def test_strict_iso_day_matches_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.d for r in df.select(F.date_format(strict_day("t", "yyyy-MM-dd"), "yyyy-MM-dd").alias("d")).collect()]
+    assert got == [python_iso(t) for t in texts]
