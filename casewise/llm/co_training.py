@@ -73,21 +73,27 @@ def fit(rows: list[np.ndarray], good: np.ndarray, size: int, steps: int = 150, d
 
 
 def calibrate(odds: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Weights and bias that turn the columns of ``odds`` into calibrated log odds."""
-    inputs, weights = np.column_stack([odds, np.ones(len(odds))]), np.zeros(odds.shape[1] + 1)
-    for _ in range(30):
+    """Weights and bias that turn the columns of ``odds`` into calibrated log odds.
+
+    Steps use an upper bound of the curvature, so they never overshoot, even where a view
+    parts the verdicts without error.
+    """
+    inputs = np.column_stack([odds, np.ones(len(odds))])
+    steps = np.linalg.inv(inputs.T @ inputs / 4 + 0.1 * np.eye(inputs.shape[1]))
+    weights = np.zeros(inputs.shape[1])
+    for _ in range(1000):
         p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        curve = (inputs * (p * (1 - p))[:, None]).T @ inputs + 1e-2 * np.eye(len(weights))
-        weights = weights - np.linalg.solve(curve, inputs.T @ (p - good) + 1e-2 * weights)
+        weights -= steps @ (inputs.T @ (p - good) + 0.1 * weights)
     return weights
 
 
-def _views(docs: DataFrame, chosen: DataFrame) -> tuple[list, list, np.ndarray]:
-    """The two views and verdicts of the documents in ``chosen`` (doc_id, good), a bounded table."""
+def _views(docs: DataFrame, chosen: DataFrame) -> tuple[list, list, np.ndarray, np.ndarray]:
+    """The two views, the verdicts and a quarter to keep aside of the documents in ``chosen`` (doc_id, good)."""
     rows = docs.join(F.broadcast(chosen), "doc_id").select("text", "source", "lang", "good").toArrow()
     data = [t or b"" for t in rows.column("text").cast(pa.large_binary()).to_pylist()]
     traits = [trait_view(*r) for r in zip(data, rows.column("source").to_pylist(), rows.column("lang").to_pylist())]
-    return [word_view(t) for t in data], traits, np.array(rows.column("good").to_pylist(), float)
+    return [word_view(t) for t in data], traits, np.array(rows.column("good").to_pylist(), float), np.array(
+        [xxh3_64_intdigest(t) % 4 == 0 for t in data], bool)
 
 
 def _scored(docs: DataFrame, words: np.ndarray, traits: np.ndarray) -> DataFrame:
@@ -120,11 +126,10 @@ def classify(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS) -> DataFr
     good = ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int")
     known = labels.select("doc_id", good.alias("good")).dropna().groupBy("doc_id").agg(F.min("good").alias("good"))
     chosen = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS), "labels")
-    words, traits, verdicts = _views(docs, chosen)
-    if len(set(verdicts)) < 2:
+    words, traits, verdicts, aside = _views(docs, chosen)
+    if len(set(verdicts[aside])) < 2 or len(set(verdicts[~aside])) < 2:
         return docs.select("doc_id", *(F.lit(v).alias(n) for n, v in (("by_words", 0.0), ("by_traits", 0.0), ("score", 0.5))),
                            F.lit(True).alias("kept"))
-    aside = np.arange(len(verdicts)) % 4 == 0
     for_words = [[w for w, a in zip(words, aside) if not a], verdicts[~aside]]
     for_traits = [[t for t, a in zip(traits, aside) if not a], verdicts[~aside]]
     unlabelled = docs.join(chosen.select("doc_id").hint("broadcast"), "doc_id", "left_anti")
