@@ -6,13 +6,14 @@ signatures share a prefix stand together, those with the longest common prefix n
 each other, so a crowded region is searched at a greater depth than a sparse one. Each
 node is compared with a few neighbours per tree. Links are confirmed on the full sets.
 Later rounds sort the regions by other signature positions and compare only nodes that
-are not connected yet, until two rounds in a row add no link: work stays proportional to the nodes even in
+are not connected yet, until a round adds no link: work stays proportional to the nodes even in
 a group of thousands of copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,13 @@ from casewise.llm.storage import stored
 from casewise.llm.words import mix, ngram_hashes, texts, word_hashes
 
 HASHES = 128
-TREES = 32
+TREES = 24
 REGION = 3
 DEPTH = 8
-NEIGHBOURS = 3
-LATER_NEIGHBOURS = 8
-QUIET_ROUNDS = 2
-MARGIN = 0.15
+AGREEING = 4
+NEIGHBOURS = 1
+LATER_NEIGHBOURS = 12
+MARGIN = 0.13
 
 _SLOPES = np.random.default_rng(7).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = np.random.default_rng(8).integers(1, 2**63, HASHES, dtype=np.uint64)
@@ -58,14 +59,14 @@ def signature(items: np.ndarray) -> np.ndarray:
 def _signed(docs: DataFrame, size: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, keys, signatures = [], [], []
+            sizes, keys, signatures = [], [], []
             for text in texts(batch):
                 items = shingles(text, size)
-                counts.append(len(items))
+                sizes.append(len(items))
                 keys.append(xxh3_128_digest(items.tobytes()) if len(items) else None)
                 signatures.append(signature(items).tobytes() if len(items) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                  pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "set_key", "signature"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -74,7 +75,7 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
 
 def _neighbours(nodes: DataFrame, turn: int) -> DataFrame:
     """Pairs (a, b) of nodes of different components that stand close together in some tree."""
-    head, width = 1 + 2 * REGION, 1 + 2 * DEPTH
+    width = 1 + 2 * DEPTH
     reach = LATER_NEIGHBOURS if turn else NEIGHBOURS
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,18 +93,21 @@ def _neighbours(nodes: DataFrame, turn: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([packed.cast(pa.binary()), ids, groups], ["key", "id", "component"])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, groups = np.empty((0, head), np.uint8), np.empty(0, np.int64), np.empty(0, np.int64)
+        keys, ids, groups = np.empty((0, width), np.uint8), np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            fresh = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, width)[:, :head]
+            fresh = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(-1, width)
             old = len(ids)
             keys = np.concatenate([keys, fresh])
             ids = np.concatenate([ids, batch.column("id").to_numpy()])
             groups = np.concatenate([groups, batch.column("component").to_numpy()])
             for step in range(1, min(reach, len(ids) - 1) + 1):
                 late = np.arange(max(step, old), len(ids))
-                near = late[(keys[late] == keys[late - step]).all(1) & (groups[late] != groups[late - step])]
+                late = late[groups[late] != groups[late - step]]
+                same = keys[late] == keys[late - step]
+                rest = (same[:, 1 + 2 * REGION::2] & same[:, 2 + 2 * REGION::2]).sum(1)
+                near = late[same[:, :1 + 2 * REGION].all(1) & (rest >= AGREEING)]
                 a, b = ids[near], ids[near - step]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
             keys, ids, groups = keys[-reach:], ids[-reach:], groups[-reach:]
@@ -121,6 +125,7 @@ def _similar(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
                            for c in ("left", "right"))
             yield batch.select(["a", "b"]).filter(pa.array((left == right).mean(1) >= least))
 
+    nodes = nodes.hint("merge")
     return (pairs.join(nodes.select(F.col("id").alias("a"), F.col("signature").alias("left")), "a")
             .join(nodes.select(F.col("id").alias("b"), F.col("signature").alias("right")), "b")
             .select("a", "b", "left", "right").mapInArrow(agree, "a long, b long"))
@@ -133,7 +138,7 @@ def _item_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
             packed = [np.sort((shingles(t, size) >> np.uint64(32)).astype(np.uint32)).tobytes() for t in texts(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["id", "items"])
 
-    return (docs.select("doc_id", "text").join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+    return (docs.select("doc_id", "text").join(ids.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left_semi")
             .mapInArrow(pack, "id long, items binary"))
 
 
@@ -149,6 +154,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
+    sets = sets.hint("merge")
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("left")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("items").alias("right")), "b")
             .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
@@ -169,24 +175,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                    .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "nodes")
     least = percent / 100 - MARGIN
     active = nodes.select("id", "signature", F.col("id").alias("component"))
-    found, sets, labels, turn, quiet = None, None, None, 0, 0
-    while quiet < QUIET_ROUNDS:
-        pairs = stored(_similar(_neighbours(active, turn), active, least), "pairs")
+    seen = found = sets = labels = None
+    for turn in count():
+        fresh = _neighbours(active, turn)
+        fresh = stored(fresh if seen is None else fresh.join(seen, ["a", "b"], "left_anti"), "neighbours")
+        seen = fresh if seen is None else seen.unionByName(fresh)
+        pairs = _similar(fresh, active, least)
         if sets is None:
+            pairs = stored(pairs, "pairs")
             ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
             sets = stored(_item_sets(docs, ids, shingle_words), "shingles")
-            nodes_left = nodes.select("id", "signature").join(ids, "id", "left_semi")
-            active = nodes_left.withColumn("component", F.col("id"))
+            active = nodes.join(sets.select("id").distinct(), "id", "left_semi")
+            crowded = active = stored(active.select("id", "signature", F.col("id").alias("component")), "crowded")
         links = stored(_confirmed(pairs, sets, percent), "links")
-        turn += 1
         if links.isEmpty():
-            quiet += 1
-            continue
-        quiet = 0
+            break
         found = links if found is None else found.unionByName(links)
-        labels = components(found)
-        active = stored(nodes_left.join(labels, "id", "left")
-                        .select("id", "signature", F.coalesce("component", "id").alias("component")), "active")
+        labels = stored(components(found), "labels")
+        active = crowded.drop("component").join(labels, "id", "left").withColumn(
+            "component", F.coalesce("component", "id"))
     groups = nodes.select("set_key", "id")
     if labels is not None:
         groups = groups.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("id"))
