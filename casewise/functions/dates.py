@@ -16,8 +16,8 @@ ISO = "yyyy-MM-dd"
 
 # The exact text shape each pattern accepts: two-digit day and month, four-digit year.
 _SHAPES = {
-    DAY_FIRST: r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$",
-    ISO: r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    DAY_FIRST: r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z",
+    ISO: r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
 

@@ -42,10 +42,20 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object.
+
+    The parser stops at the end of the first value, so the text is parsed inside a
+    list and inside an object: anything before or after the value breaks one of them.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+    return F.coalesce(listed.isNotNull() & F.schema_of_variant(wrapped).startswith("OBJECT"), F.lit(False))
+
+
 def json_object(text: str | Column) -> Column:
     """Parse JSON text to a VARIANT; NULL unless the text is exactly one JSON object."""
-    v = F.try_parse_json(_col(text))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    return F.when(is_json_object(_col(text)), F.try_parse_json(_col(text)))
 
 
 def json_kind(obj: Column, field: str) -> Column:
@@ -58,11 +68,20 @@ def json_string(obj: Column, field: str) -> Column:
     return F.when(json_kind(obj, field) == "STRING", F.try_variant_get(obj, f"$.{field}", "string"))
 
 
-def json_scalar_text(obj: Column, field: str) -> Column:
-    """A string field as given, or a number as its JSON text; NULL when absent, null or nested."""
+def json_scalar_text(obj: Column, field: str, text: Column) -> Column:
+    """A string field as given, or a number as ``text`` spells it; NULL when absent, null or nested.
+
+    A parsed number has lost its spelling (``1.50``, ``1e3``), so the last spelling after the
+    field's name in ``text`` that has the parsed value is taken.
+    """
     kind = json_kind(obj, field)
     scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"))
-    return F.when(kind.isNotNull() & scalar, F.try_variant_get(obj, f"$.{field}", "string"))
+    value = F.try_variant_get(obj, f"$.{field}", "string")
+    spelled = F.filter(F.regexp_extract_all(text, F.lit(f'"{field}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), 1),
+                       lambda t: t.try_cast("double") == value.try_cast("double"))
+    is_text = kind.isin("STRING", "BOOLEAN")
+    return (F.when(kind.isNotNull() & scalar & is_text, value)
+            .when(kind.isNotNull() & scalar, F.coalesce(F.try_element_at(spelled, F.lit(-1)), value)))
 
 
 MESSAGE_VARIANT_SCHEMA = ", ".join(f"{name} variant" for name, _ in MESSAGE_FIELDS)
@@ -87,7 +106,12 @@ def message_columns(value: str | Column) -> list[Column]:
     field as a VARIANT, whose kind is then checked, so even where Spark repeats the
     expression (a filter pushed below the projection) a field costs one parse.
     """
-    return _fields_of(F.from_json(_col(value).cast("string"), MESSAGE_VARIANT_SCHEMA))
+    return _fields_of(_message_struct(_col(value)))
+
+
+def _message_struct(value: Column) -> Column:
+    text = value.cast("string")
+    return F.from_json(F.when(is_json_object(text), text), MESSAGE_VARIANT_SCHEMA)
 
 
 def _fields_of(parsed: Column) -> list[Column]:
@@ -107,7 +131,7 @@ def with_message_fields(df: DataFrame, value: str = "value", keep: list[str | Co
     """
     keep = keep or []
     kept = [F.col(k) if isinstance(k, str) else k for k in keep]
-    parsed = df.select(*kept, F.from_json(F.col(value).cast("string"), MESSAGE_VARIANT_SCHEMA).alias("__message"))
+    parsed = df.select(*kept, _message_struct(F.col(value)).alias("__message"))
     names = [c for c in parsed.columns if c != "__message"]
     return parsed.select(*names, *_fields_of(F.col("__message")))
 

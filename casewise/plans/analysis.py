@@ -89,7 +89,8 @@ def text_table_by_date_desc(spark: SparkSession, csv_path: str, table: str) -> D
     whose day does not read come last. The CSV writes NULL as ``\\N``.
     """
     text = create_csv_table(spark, table, csv_path, nullValue=TEXT_NULL)
-    return text.orderBy(strict_day("date", DAY_FIRST).desc_nulls_last())
+    rest = [c for c in text.columns if c != "date"]
+    return text.orderBy(strict_day("date", DAY_FIRST).desc_nulls_last(), "prname", *[c for c in rest if c != "prname"])
 
 
 def describe_feed_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,22 +127,12 @@ def max_daily_cases(national: DataFrame) -> DataFrame:
     return national.agg(F.max("numtoday").alias("max_numtoday"))
 
 
-class GroupTooLargeError(ValueError):
-    """A group would not fit in one row; write it as folders instead."""
-
-
-def region_series(national: DataFrame, max_elements: int = 1_000_000) -> DataFrame:
+def region_series(national: DataFrame) -> DataFrame:
     """One row per region with all its rows as a day-ordered array (NULL days first).
 
-    A region's series grows with the days reported, not with the number of
-    regions, so it normally fits in one row. A cheap count per region runs first;
-    a region above ``max_elements`` rows fails the query before any array is built,
-    and :func:`write_region_series` writes such regions as folders instead.
+    A region's series grows with the days reported, not with the number of regions.
+    :func:`write_region_series` writes regions that are too large for one row.
     """
-    largest = national.groupBy("prname").count().agg(F.max("count")).first()[0] or 0
-    if largest > max_elements:
-        raise GroupTooLargeError(f"a region holds {largest} rows, more than {max_elements} for one row; "
-                                 "use write_region_series")
     elements = [strict_day("date", DAY_FIRST).alias("day")] + COUNT_COLUMNS
     return aggregates.series(national, "prname", elements)
 
@@ -263,7 +254,10 @@ def days_over_threshold_query(spark: SparkSession, folder: str, threshold: int =
 
 
 def region_series_query(spark: SparkSession, folder: str) -> DataFrame:
-    return region_series(feeds.national(spark, folder))
+    """Write one folder per region, complete at any size, and return the series as arrays."""
+    national = feeds.national(spark, folder)
+    write_region_series(national, f"{session.run_folder(spark, 'region_series')}/series")
+    return region_series(national)
 
 
 def missing_report_days(national: DataFrame) -> DataFrame:
@@ -285,7 +279,7 @@ def missing_report_days_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def world_rows_by_date(world: DataFrame) -> DataFrame:
     """Every global-feed row, oldest day first by calendar day (unreadable days first), as stored."""
-    return world.orderBy(strict_day("date", ISO).asc_nulls_first())
+    return world.orderBy(strict_day("date", ISO).asc_nulls_first(), "country_region", "province_state", "confirmed")
 
 
 def world_rows_by_date_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +298,7 @@ def region_series_folders_query(spark: SparkSession, folder: str) -> DataFrame:
     """Write the per-region series as one folder per region and return the rows read back."""
     out = f"{session.run_folder(spark, 'region_series')}/series"
     write_region_series(feeds.national(spark, folder), out)
-    return spark.read.parquet(out).select("prname", "day", *COUNT_COLUMNS)
+    return spark.read.parquet(out).drop("region").select("prname", "day", *COUNT_COLUMNS)
 
 
 def pivot_confirmed_wide_query(spark: SparkSession, folder: str) -> DataFrame:

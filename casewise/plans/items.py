@@ -40,14 +40,14 @@ def put_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     JSON text; absent or null ones, and the daily fields, are NULL.
     """
     # The body is parsed once, in its own projection, and every attribute is read from that.
-    puts = requests.where(F.col("method") == "PUT").select("request_id", "sent_at",
+    puts = requests.where(F.col("method") == "PUT").select("request_id", "sent_at", "body",
                                                            json_object(F.col("body")).alias("__body"))
     obj = F.col("__body")
     item_id = json_string(obj, "id")
     reason = (F.when(obj.isNull(), "body is not one JSON object")
               .when(item_id.isNull(), "id is missing or not a JSON string")
               .when(item_id == "", "id is empty"))
-    values = {f: json_scalar_text(obj, f) for f in PUT_FIELDS}
+    values = {f: json_scalar_text(obj, f, F.col("body")) for f in PUT_FIELDS}
     items = [item_id.alias("id")] + [values[f].alias(f) if f in values else F.lit(None).cast("string").alias(f)
                                      for f in ITEM_FIELDS[1:]]
     tagged = puts.select("request_id", "sent_at", reason.alias("reason"), *items)

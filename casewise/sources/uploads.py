@@ -27,7 +27,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     exploded = files.select("path", "arrived_at",
                             F.posexplode(F.split(F.col("body").cast("string"), "\n", -1)).alias("pos", "raw"))
     return exploded.select("path", "arrived_at", (F.col("pos") + 1).cast("int").alias("line_no"),
-                           F.regexp_replace("raw", "\r$", "").alias("line"))
+                           F.regexp_replace("raw", r"\r\z", "").alias("line"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

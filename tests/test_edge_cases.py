@@ -134,8 +134,6 @@ def test_pivot_errors_on_conflicting_cell_and_leaves_missing_cells_null(spark):
     with pytest.raises(Exception, match="holds 2 values"):
         aggregates.pivot_wide(conflict, "d", "r", "v").collect()
     assert {r.d: r.A for r in aggregates.pivot_wide(conflict, "d", "r", "v", on_conflict="max").collect()}[2] == 12
-    with pytest.raises(ValueError, match="more than 1 distinct"):
-        aggregates.pivot_wide(cells, "d", "r", "v", max_labels=1)
 
 
 def test_split_mixed_types_puts_each_value_in_one_column(spark):

@@ -78,11 +78,9 @@ def test_series_folders_split_by_region(spark, tmp_root):
     national = spark.createDataFrame(rows, NATIONAL_SCHEMA)
     out = fresh(tmp_root, "series")
     analysis.write_region_series(national, out)
-    assert sorted(n for n in os.listdir(out) if n.startswith("prname=")) == ["prname=A", "prname=B"]
+    assert sorted(n for n in os.listdir(out) if n.startswith("region=")) == ["region=A", "region=B"]
     back = spark.read.parquet(out)
     assert back.where("prname = 'A'").count() == 10
-    with pytest.raises(analysis.GroupTooLargeError):
-        analysis.region_series(national, max_elements=5)
     series = {r.prname: [e.numconf for e in r.series] for r in analysis.region_series(national).collect()}
     assert series["A"] == list(range(1, 11))
 
