@@ -37,8 +37,8 @@ from casewise.session import run_folder
 MAGIC = b"WVMTRX01"
 HEADER = struct.Struct("<8sQQII")
 BLOCK_BITS = 1 << 16
-SHARD_BYTES = 48 << 20
-KNOWN_WORDS = 300_000
+SHARD_BYTES = 24 << 20
+KNOWN_WORDS = 200_000
 
 
 class WordEncoder:
