@@ -39,6 +39,8 @@ HEADER = struct.Struct("<8sQQII")
 BLOCK_BITS = 1 << 16
 SHARD_BYTES = 24 << 20
 KNOWN_WORDS = 200_000
+GROUP_BYTES = 1 << 20
+_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
 
 class WordEncoder:
@@ -58,7 +60,8 @@ class WordEncoder:
 
     def _encode_letters(self, words: list[bytes]) -> list[bytes]:
         """The ids of words made of letters, encoded as one text and parted at word ends."""
-        ids = np.array(self._tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, np.uint32)
+        found = self._tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
+        ids = np.array(found[0].ids, np.uint32)
         ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
         if len(ends) != len(words):
             return self._encode_each(words)
@@ -70,42 +73,43 @@ class WordEncoder:
         return [np.array(f.ids, np.uint32).tobytes() for f in found]
 
     def _learn(self, words: set[bytes]) -> None:
+        """Add words; one of letters and closing ASCII marks is put together from the two."""
         known, older = self._known, self._older
-        letters, others, ending = [], [], {}
-        for word in words:
-            if word in older:
-                known[word] = older[word]
-                continue
-            core = word.rstrip(b".,;:!?")
+        new = words.difference(older)
+        known.update((word, older[word]) for word in words - new)
+        letters = {word for word in new if word.isalpha()}
+        others, marked = set(), {}
+        for word in new - letters:
+            core = word.rstrip(_MARKS)
             if core and core.decode().lower().isalpha():
-                ending[word] = core
-                if core not in known:
-                    letters.append(core)
+                marked[word] = core
             else:
-                others.append(word)
-        letters = list(set(letters))
+                others.add(word)
+        letters = list(letters.union(marked.values()).difference(known))
         for start in range(0, len(letters), 4096):
             part = letters[start:start + 4096]
             known.update(zip(part, self._encode_letters(part)))
-        tails = {word[len(core):] for word, core in ending.items()} - {b""}
-        others += [t for t in tails if t not in known and t not in others]
+        marked = {word: core for word, core in marked.items() if len(core) < len(word)}
+        others = list(others.union(word[len(core):] for word, core in marked.items()).difference(known))
         if others:
             known.update(zip(others, self._encode_each(others)))
-        for word, core in ending.items():
-            if len(core) < len(word):
-                known[word] = known[core] + known[word[len(core):]]
-
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a text."""
-        if len(self._known) > KNOWN_WORDS:
-            self._known, self._older = {}, self._known
-        # Special tokens are spelled with "<|" and are found before letters are lower-cased.
-        words = (text if b"<|" in text else text.lower()).split()
-        found = list(map(self._known.get, words))
-        if None in found:
-            self._learn({word for word, ids in zip(words, found) if ids is None})
-            found = map(self._known.__getitem__, words)
-        return np.frombuffer(b"".join(found), np.uint32)
+        known.update((word, known[core] + known[word[len(core):]]) for word, core in marked.items())
+
+    def encode(self, found: list[bytes]) -> Iterator[np.ndarray]:
+        """The ids of every text. New words of about a megabyte of texts are encoded together."""
+        start = size = 0
+        for end, text in enumerate(found, 1):
+            size += len(text)
+            if size < GROUP_BYTES and end < len(found):
+                continue
+            if len(self._known) > KNOWN_WORDS:
+                self._known, self._older = {}, self._known
+            # Special tokens are spelled with "<|" and are found before letters are lower-cased.
+            words = [(t if b"<|" in t else t.lower()).split() for t in found[start:end]]
+            self._learn(set().union(*words).difference(self._known))
+            for each in words:
+                yield np.frombuffer(b"".join(map(self._known.__getitem__, each)), np.uint32)
+            start, size = end, 0
 
 
 @lru_cache(maxsize=2)
@@ -139,7 +143,8 @@ def pack(doc_ids: np.ndarray, counts: np.ndarray, tokens: np.ndarray) -> bytes:
             lengths.append(len(blocks[-1]))
             ones_before.append(ones)
             ones += int(np.count_nonzero(part))
-        tokens = np.concatenate([tokens[~bits], tokens[bits]])
+        # Taking random bits by position is several times as fast as by mask.
+        tokens = np.concatenate([tokens[np.flatnonzero(~bits)], tokens[np.flatnonzero(bits)]])
     ids = np.asarray(doc_ids, "<i8").tobytes() + np.asarray(counts, "<u8").tobytes()
     return b"".join([HEADER.pack(MAGIC, len(doc_ids), int(np.sum(counts, dtype=np.int64)), planes, BLOCK_BITS), ids,
                      np.asarray(lengths, "<u4").tobytes(), np.asarray(ones_before, "<u8").tobytes(), *blocks])
@@ -230,8 +235,8 @@ class TokenFile:
             parts = [self._read_block(plane, n) for n in range(self._per_plane)]
             bits = np.concatenate(parts).view(bool) if parts else np.empty(0, bool)
             above = np.empty_like(values)
-            above[~bits] = values[:self._zeros[plane]]
-            above[bits] = values[self._zeros[plane]:] | values.dtype.type(1 << (self.planes - 1 - plane))
+            above[np.flatnonzero(~bits)] = values[:self._zeros[plane]]
+            above[np.flatnonzero(bits)] = values[self._zeros[plane]:] | values.dtype.type(1 << (self.planes - 1 - plane))
             values = above
         return values
 
@@ -253,8 +258,7 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_token:
         ids, counts, tokens = [], [], []
         for batch in batches:
             ids.append(batch.column("doc_id").to_numpy())
-            for text in texts(batch):
-                found = encoder.encode(text)
+            for found in encoder.encode(texts(batch)):
                 counts.append(len(found) + 1)
                 tokens += [found, end]
         if not counts:

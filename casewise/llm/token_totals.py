@@ -31,7 +31,7 @@ def count_tokens(docs: DataFrame, definition: str, tokenizer: str) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(["doc_id", "source", "lang", "mark"]).columns,
-                 pa.array([len(encoder.encode(text)) for text in texts(batch)], pa.int64())],
+                 pa.array([len(ids) for ids in encoder.encode(texts(batch))], pa.int64())],
                 ["doc_id", "source", "lang", "mark", "n_tokens"])
 
     return (docs.select("doc_id", "source", "lang", F.xxhash64("text").alias("mark"), "text")
