@@ -167,9 +167,12 @@ def test_encoder_equals_the_tokenizer():
     definition = tokenizer_definition()
     encoder, plain, rng = WordEncoder(definition), Tokenizer.from_str(definition), random.Random(2)
     letters = list("aAbzZéİıßſ'’.,!?;:-_<>| \n\t019½中한̇ 🙂\x85s") + ["<|endoftext|>", "<|ENDOFTEXT|>", "'S", " The ", "Then. "]
-    for _ in range(3000):
-        text = "".join(rng.choice(letters) for _ in range(rng.randrange(14)))
-        assert encoder.encode(text.encode()).tolist() == plain.encode(text, add_special_tokens=False).ids, text
+    found = ["".join(rng.choice(letters) for _ in range(rng.randrange(14))) for _ in range(3000)]
+    together = WordEncoder(definition).encode([text.encode() for text in found])
+    for text, ids in zip(found, together, strict=True):
+        expected = plain.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == expected, text
+        assert [each.tolist() for each in encoder.encode([text.encode()])] == [expected], text
 
 
 def test_token_files(docs):
