@@ -39,6 +39,7 @@ HEADER = struct.Struct("<8sQQII")
 BLOCK_BITS = 1 << 16
 SHARD_BYTES = 24 << 20
 KNOWN_WORDS = 200_000
+READ_TASKS = 10_000
 GROUP_BYTES = 1 << 20
 _MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 
@@ -298,7 +299,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
     before = F.sum("n_tokens").over(Window.orderBy("first_doc")) - F.col("n_tokens")
     placed = files.withColumn("start", before).select("name", "start")
-    return placed.repartition("name").mapInPandas(load, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # A fixed number keeps adaptive execution from merging the short list of large files into one task.
+    return placed.repartition(min(files.count(), READ_TASKS) or 1, "name").mapInPandas(load, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_files(docs: DataFrame, tokenizer_path: str | None = None, end_token: int = 1) -> DataFrame:
