@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewise.llm.storage import stored
@@ -87,7 +87,7 @@ def _placed(docs: DataFrame, rows: int) -> DataFrame:
 
 
 def block_slots(targets: DataFrame, block_words: int, shards: int, seed: int) -> DataFrame:
-    """(stream, block, shard, slot, take): every block the mix takes, and how many of its words.
+    """(stream, block, lap, shard, slot, take): every block the mix takes in each pass, and how many of its words.
 
     Slots fill whole passes over a source's blocks, then a last pass cut at the target.
     A pass starts with the stream's short last block; the full ones follow in
@@ -118,7 +118,7 @@ def block_slots(targets: DataFrame, block_words: int, shards: int, seed: int) ->
                         block[full] = permuted(step[full] - 1, blocks - 1, seed + 31 * row.key + int(each))
                     before = lap * row.source_size + np.where(step > 0, short + (step - 1) * block_words, 0)
                     take = np.minimum(np.where(step > 0, block_words, short), row.words - before)
-                    yield pd.DataFrame({"stream": row.stream, "block": block, "shard": row.shard,
+                    yield pd.DataFrame({"stream": row.stream, "block": block, "lap": lap, "shard": row.shard,
                                         "slot": slot, "take": take})
 
     size, words = F.col("source_size"), F.round("target").cast("long")
@@ -131,7 +131,7 @@ def block_slots(targets: DataFrame, block_words: int, shards: int, seed: int) ->
     dealt = counted.mapInPandas(deal, "stream string, key long, source_size long, words long, shard int, "
                                       "first long, count long")
     return dealt.repartition("stream", "shard").mapInPandas(
-        place, "stream string, block long, shard int, slot long, take long")
+        place, "stream string, block long, lap long, shard int, slot long, take long")
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -172,17 +172,14 @@ def mixed_words(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
     return taken.join(targets, "stream").select("doc_id", "size", "source_size", "target", "taken")
 
 
-def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5,
-                  most: float = 2.0, block_words: int = BLOCK_WORDS, seed: int = 17) -> DataFrame:
-    """The mix itself: the columns of ``docs`` with one row per document part, and (shard, slot, start).
+def _taken_parts(docs: DataFrame, weights: tuple[float, ...], share: float, most: float, block_words: int,
+                 seed: int) -> DataFrame:
+    """Every document part the mix takes, with its block, pass (``lap``) and slot.
 
-    Blocks are joined to their slots by index. A document inside one block comes whole,
-    its text unchanged; a longer one comes in the parts its blocks cut it into. Order by
-    (shard, slot, start) to read the blocks as mixed. Where a target cuts a block, the
-    last part's words are joined by single spaces. Columns of ``docs`` named like those
-    added are replaced. NULLs, empty texts and repeated rows count as in :func:`mixed_words`.
+    ``document`` holds the other columns of ``docs``; (stream, offset) names the row it
+    came from. ``start`` and ``end`` count words within the block, of which ``take`` are taken.
     """
-    names = [c for c in docs.columns if c not in ("shard", "slot", "start", "text")]
+    names = [c for c in docs.columns if c != "text"]
     measured = _measured(docs.select(F.struct(*names).alias("document"), "doc_id", "source", "text"))
     sizes = stored(measured.select("stream", "size"), "sizes")
     _, slots, rows = _plan(sizes, weights, share, most, block_words, seed)
@@ -200,22 +197,58 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0),
                                 at[end - offset] if end < offset + size else None]
                     found.append((row, block, start - block * block_words, end - block * block_words, part))
             rows, blocks, starts, ends, parts = list(zip(*found)) or [[]] * 5
-            kept = batch.select(["stream", "document"]).take(pa.array(rows, pa.int64()))
+            kept = batch.select(["stream", "document", "offset"]).take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, *(pa.array(c, pa.int64()) for c in (blocks, starts, ends)),
-                 pa.array(parts, pa.binary()).cast(pa.string())], ["stream", "document", "block", "start", "end", "text"])
+                 pa.array(parts, pa.binary()).cast(pa.string())],
+                ["stream", "document", "offset", "block", "start", "end", "text"])
 
     placed = (_placed(measured.where("size > 0").drop("source"), rows)
               .select("stream", "document", "offset", "size", "text"))
     kind = placed.schema["document"].dataType.simpleString()
-    parts = placed.mapInArrow(cut, f"stream string, document {kind}, block long, start long, end long, text string")
+    parts = placed.mapInArrow(
+        cut, f"stream string, document {kind}, offset long, block long, start long, end long, text string")
     words = F.array_remove(F.split("text", "[\\x20\\x09-\\x0D]+"), "")
     text = F.when(F.col("take") < F.col("end"), F.array_join(
         F.slice(words, 1, (F.col("take") - F.col("start")).cast("int")), " ")).otherwise(F.col("text"))
-    mixed = (parts.join(slots, ["stream", "block"]).where("start < take")
-             .select("document.*", text.alias("text"), "shard", "slot", "start"))
-    return mixed.select(*[c for c in docs.columns if c in mixed.columns and c not in ("shard", "slot", "start")],
-                        "shard", "slot", "start")
+    return parts.join(slots, ["stream", "block"]).where("start < take").withColumn("text", text)
+
+
+def _original(names: list[str]) -> list[Column]:
+    """The named columns of the documents, from ``document`` and ``text``."""
+    return [F.col("text") if name == "text" else F.col("document")[name].alias(name) for name in names]
+
+
+def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5,
+                  most: float = 2.0, block_words: int = BLOCK_WORDS, seed: int = 17) -> DataFrame:
+    """The mix itself: the columns of ``docs`` with one row per document part, and (shard, slot, start).
+
+    Blocks are joined to their slots by index. A document inside one block comes whole,
+    its text unchanged; a longer one comes in the parts its blocks cut it into. Order by
+    (shard, slot, start) to read the blocks as mixed. Where a target cuts a block, the
+    last part's words are joined by single spaces. Columns of ``docs`` named like those
+    added are replaced. NULLs, empty texts and repeated rows count as in :func:`mixed_words`.
+    """
+    names = [c for c in docs.columns if c not in ("shard", "slot", "start")]
+    return _taken_parts(docs, weights, share, most, block_words, seed).select(
+        *_original(names), "shard", "slot", "start")
+
+
+def mix_whole_documents(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5,
+                        most: float = 2.0, block_words: int = BLOCK_WORDS, seed: int = 17) -> DataFrame:
+    """The same mix by document: the columns of ``docs``, one row per document and pass that takes words of it.
+
+    The parts a pass takes are joined in the document's own order, so a document taken in
+    full has its text unchanged. The last pass may leave out blocks; the text then goes on
+    with the next part it takes.
+    """
+    # A part that others follow ends in white space, except where the target cut it.
+    part = F.when(F.col("take") < F.col("end"), F.concat("text", F.lit(" "))).otherwise(F.col("text"))
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", part.alias("text")))),
+                                      lambda p: p["text"]), "")
+    mixed = (_taken_parts(docs, weights, share, most, block_words, seed).groupBy("stream", "offset", "lap")
+             .agg(F.first("document").alias("document"), joined.alias("text")))
+    return mixed.select(*_original(docs.columns))
 
 
 def mixed_words_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casewise.llm.decontamination import remove_contaminated
 from casewise.llm.near_duplicates import near_duplicates
 from casewise.llm.quality_rules import judge, trusted_documents
-from casewise.llm.source_mix import mix_documents
+from casewise.llm.source_mix import mix_whole_documents
 from casewise.llm.storage import stored
 from casewise.llm.token_files import token_files
 
@@ -34,8 +34,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the sources' words by weight; a document comes as often, and in such parts, as the mix takes it."""
-    return mix_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Take the sources' words by weight; a document comes once for each pass of the mix that takes words of it."""
+    return mix_whole_documents(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

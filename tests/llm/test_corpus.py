@@ -20,7 +20,7 @@ from casewise.llm.near_duplicates import near_duplicates
 from casewise.llm.quality_rules import counts, judge
 from casewise.llm.repeated_passages import remove_repeated_passages
 from casewise.llm.source_mix import mix_documents, mixed_words, permuted
-from casewise.llm.token_files import TokenFile, WordEncoder, pack, token_files, tokenizer_definition
+from casewise.llm.token_files import TokenFile, WordEncoder, pack, token_files, tokenizer_definition, write_token_files
 from casewise.llm.token_totals import TokenTotals, maintain_totals
 from casewise.llm.tool_calls import link_tool_calls
 
@@ -143,6 +143,28 @@ def test_source_mix(docs):
     assert parts == {r.doc_id: r.taken for r in found if r.taken}
 
 
+def test_mixed_documents_keep_their_word_order(spark, tmp_path):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    word = lambda n: "".join(chr(97 + n // 26 ** k % 26) for k in range(4))
+    texts = {d: " ".join(word(n * 104729 % 99991) for n in range(size)) for d, size in enumerate((3000, 700, 5000))}
+    table = spark.createDataFrame([(d, t, "a", 0) for d, t in texts.items()], "doc_id long, text string, source string, n_chars long")
+    mixed = pipeline.mix_sources(spark, table, "").cache()
+    files = write_token_files(mixed, str(tmp_path / "files"), tokenizer_definition(), 1).collect()
+    plain, found = Tokenizer.from_str(tokenizer_definition()), {d: [] for d in texts}
+    for file in files:
+        with pa.OSFile(str(tmp_path / "files" / file.name)) as source:
+            shard = TokenFile(source)
+            for d, ids in zip(shard.doc_ids, np.split(shard.all_tokens(), np.cumsum(shard.counts)[:-1])):
+                found[d].append(plain.decode(ids[:-1].tolist()).replace(" ", "").replace("</w>", " ").split())
+    for d, text in texts.items():
+        # One text for the full pass; at most one more for the pass that the target cuts.
+        assert text.split() in found[d] and len(found[d]) <= 2
+        for taken in found[d]:
+            rest = iter(text.split())
+            assert all(word in rest for word in taken)
+    assert sum(len(w) for each in found.values() for w in each) == 1.5 * 8700
+
+
 def test_index_permutation():
     for count in (1, 2, 3, 16, 17, 1000):
         assert sorted(permuted(np.arange(count), count, 5)) == list(range(count))
