@@ -37,6 +37,7 @@ SENTENCES = {
     "cc-by-sa-statement": "licensed under cc by sa 4 0",
     "cc-by-statement": "licensed under cc by 4 0",
     "cc0-statement": "dedicated to the public domain under cc0 1 0",
+    "rights-reserved": "all rights reserved",
 }
 
 # Licence name and the sentences that show it, in order; earlier rules take precedence.
@@ -63,25 +64,32 @@ RULES = [
     ("CC0-1.0", ["cc0-statement"]),
 ]
 
+# Copyright notices of licensed texts reserve all rights too, so this names a text only where it stands alone.
+NOTICE, PROPRIETARY = "rights-reserved", "Proprietary"
+
 
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Return (doc_id, sentences, licences, unexplained) for every row of ``docs`` (doc_id, text).
 
     ``sentences`` are the identifiers found, in order and with repeats; ``licences`` the distinct
-    names by order of rule; ``unexplained`` the identifiers that no rule used. A text
+    names by order of rule; ``unexplained`` the identifiers that no rule used. A text that
+    reserves all rights and has no other known sentence is proprietary; beside others, that
+    sentence belongs to the copyright notice and changes nothing. A text
     that is NULL, empty or without known sentences has three empty arrays. Rows are
     judged each by itself, whatever their doc_id; other columns are ignored.
     """
     known = "\\b(" + "|".join(sorted(SENTENCES.values(), key=len, reverse=True)) + ")\\b"
     named = F.create_map(*[F.lit(x) for name, text in SENTENCES.items() for x in (text, name)])
     text = F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " ")
-    hints = F.col("text").rlike("(?i)licen[sc]e|redistribut|permission|endorse|warrant|copyright|cc0")
+    hints = F.col("text").rlike("(?i)licen[sc]e|redistribut|permission|endorse|warrant|copyright|cc0|reserved")
     found = F.when(hints, F.transform(F.regexp_extract_all(text, F.lit(known), 1), lambda s: named[s]))
     sentences = F.coalesce(found, F.array().cast("array<string>"))
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f"<{i}>" for i in ids)).alias("ids"))
                       for name, ids in RULES])
-    start = F.struct(F.array_join(F.transform("sentences", lambda s: F.concat(F.lit("<"), s, F.lit(">"))), "").alias("left"),
-                     F.array().cast("array<string>").alias("licences"))
+    others = F.array_remove("sentences", NOTICE)
+    alone = (F.size("sentences") > 0) & (F.size(others) == 0)
+    start = F.struct(F.array_join(F.transform(others, lambda s: F.concat(F.lit("<"), s, F.lit(">"))), "").alias("left"),
+                     F.when(alone, F.array(F.lit(PROPRIETARY))).otherwise(F.array().cast("array<string>")).alias("licences"))
     outcome = F.aggregate(rules, start, lambda state, rule: F.when(
         F.contains(state["left"], rule["ids"]),
         F.struct(F.replace(state["left"], rule["ids"], F.lit("|")).alias("left"),

@@ -244,10 +244,11 @@ def test_licences(spark):
            "source code must retain the above copyright notice. Redistributions in binary form must reproduce the above copyright notice.")
     endorse = " The name may not be used to endorse. It may be used to endorse or promote products derived from this software."
     table = [(1, bsd), (2, bsd + endorse), (3, "Text.\nLicensed under the Apache License, Version 2.0."), (4, None), (5, "licence"),
-             (6, "You may obtain a copy of the License at")]
+             (6, "You may obtain a copy of the License at"), (7, "Some text.\nAll rights\nreserved."),
+             (8, "Copyright the authors. All rights reserved.\n" + bsd), (9, "Released under the MIT License. All rights reserved.")]
     found = {r.doc_id: (r.licences, r.unexplained) for r in scan_licences(spark.createDataFrame(table, "doc_id long, text string")).collect()}
     assert found == {1: (["BSD-2-Clause"], []), 2: (["BSD-3-Clause"], []), 3: (["Apache-2.0"], []), 4: ([], []), 5: ([], []),
-                     6: ([], ["apache-copy"])}
+                     6: ([], ["apache-copy"]), 7: (["Proprietary"], []), 8: (["BSD-2-Clause"], []), 9: (["MIT"], [])}
 
 
 def test_token_totals(spark, docs, tmp_path):
