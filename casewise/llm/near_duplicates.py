@@ -8,6 +8,10 @@ node is compared with a few neighbours per tree. Links are confirmed on the full
 Later rounds sort the regions by other signature positions and compare only nodes that
 are not connected yet, until a round adds no link: work stays proportional to the nodes even in
 a group of thousands of copies.
+
+What these rounds leave apart is then joined exactly. Two sets as similar as a link asks
+share an item among the first of each, whatever the order of items, so sets of different
+groups that share one are compared in full. The order puts common items last.
 """
 
 from __future__ import annotations
@@ -33,6 +37,9 @@ AGREEING = 4
 NEIGHBOURS = 1
 LATER_NEIGHBOURS = 12
 MARGIN = 0.13
+COUNTED_SHARE = 16
+COMMON_ITEMS = 500_000
+PAIRS_AT_ONCE = 1 << 18
 
 _SLOPES = np.random.default_rng(7).integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _OFFSETS = np.random.default_rng(8).integers(1, 2**63, HASHES, dtype=np.uint64)
@@ -56,21 +63,54 @@ def signature(items: np.ndarray) -> np.ndarray:
     return mix(least + _SLOPES).astype(">u2")
 
 
-def _signed(docs: DataFrame, size: int) -> DataFrame:
+def _common_items(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Common shingles, sorted, and how often each occurs in one of ``COUNTED_SHARE`` documents.
+
+    They only set the order of items, so a share of the documents is enough.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(text, size) for text in texts(batch)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], ["item"])
+
+    counted = (docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(COUNTED_SHARE)) == 0)
+               .mapInArrow(spread, "item long").groupBy("item").count().where("count > 2")
+               .orderBy(F.desc("count"), "item").limit(COMMON_ITEMS).toPandas())
+    items, counts = counted["item"].to_numpy(np.int64).view(np.uint64), counted["count"].to_numpy(np.int64)
+    order = np.argsort(items)
+    return items[order], counts[order]
+
+
+def first_items(items: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """The items of a set, rare ones first, of which any set similar enough shares at least one."""
+    known, counts = common
+    ranks = np.zeros(len(items), np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, items), len(known) - 1)
+        ranks = np.where(known[at] == items, counts[at], 0)
+    return items[np.argsort(ranks, kind="stable")[:len(items) - -(-percent * len(items) // 100) + 1]]
+
+
+def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    common = _common_items(docs, size)
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, signatures = [], [], []
+            sizes, keys, signatures, firsts = [], [], [], []
             for text in texts(batch):
                 items = shingles(text, size)
                 sizes.append(len(items))
                 keys.append(xxh3_128_digest(items.tobytes()) if len(items) else None)
                 signatures.append(signature(items).tobytes() if len(items) else None)
+                firsts.append(first_items(items, common, percent).tobytes() if len(items) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "set_key", "signature"])
+                 pa.array(signatures, pa.binary()), pa.array(firsts, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "signature", "firsts"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_key binary, signature binary")
+        sign, "doc_id long, n_shingles long, set_key binary, signature binary, firsts binary")
 
 
 def _neighbours(nodes: DataFrame, turn: int) -> DataFrame:
@@ -117,6 +157,62 @@ def _neighbours(nodes: DataFrame, turn: int) -> DataFrame:
             .mapInArrow(pair, "a long, b long").distinct())
 
 
+def _apart(nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes of different components that can be similar enough for a link: none is left out."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = [np.frombuffer(f, np.int64) for f in batch.column("firsts").to_pylist()]
+            if not firsts:
+                continue
+            lengths = np.array([len(f) for f in firsts])
+            ids, groups, sizes = (np.repeat(batch.column(c).to_numpy(), lengths) for c in ("id", "component", "n_shingles"))
+            place = np.arange(len(ids)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (np.concatenate(firsts), groups, ids, sizes.astype(np.int32), (sizes - place).astype(np.int32))],
+                ["item", "component", "id", "size", "left"])
+
+    def partners(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        items, groups, ids, sizes, left = rows
+        fresh = items[1:] != items[:-1]
+        ends = []
+        for new in (fresh | (groups[1:] != groups[:-1]), fresh):
+            ends.append(np.append(np.flatnonzero(new) + 1, len(ids))[np.append(0, np.cumsum(new))])
+        many = ends[1] - ends[0]
+        total = np.cumsum(many)
+        start = 0
+        while start < len(ids):
+            end = max(start + 1, int(np.searchsorted(total, total[start] - many[start] + PAIRS_AT_ONCE, "right")))
+            part = many[start:end]
+            a = np.repeat(np.arange(start, end), part)
+            b = np.arange(len(a)) - np.repeat(np.cumsum(part) - part, part) + ends[0][a]
+            # The first item that two sets share leaves at most so many others to share.
+            most = np.minimum(left[a], left[b])
+            fit = 100 * most >= percent * (sizes[a] + sizes[b] - most)
+            a, b = ids[a[fit]], ids[b[fit]]
+            if len(a):
+                pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            start = end
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = np.empty((5, 0), np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.concatenate([kept, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])], axis=1)
+            whole = int(np.searchsorted(rows[0], rows[0, -1]))
+            if whole:
+                yield from partners(rows[:, :whole])
+            kept = rows[:, whole:]
+        if kept.size:
+            yield from partners(kept)
+
+    items = nodes.select("id", "component", "n_shingles", "firsts").mapInArrow(
+        spread, "item long, component long, id long, size int, left int")
+    return (items.repartition("item").sortWithinPartitions("item", "component")
+            .mapInArrow(pair, "a long, b long").distinct())
+
+
 def _similar(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     """The pairs whose signatures agree in a share of at least ``least`` positions."""
     def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,9 +266,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     by a link: its component is NULL and it is kept. Rows that repeat a doc_id are
     judged each by its own text. Other columns are ignored.
     """
-    signed = stored(_signed(docs, shingle_words), "signatures")
+    signed = stored(_signed(docs, shingle_words, percent), "signatures")
     nodes = stored(signed.where("set_key is not null and doc_id is not null").groupBy("set_key")
-                   .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")), "nodes")
+                   .agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "firsts")]), "nodes")
     least = percent / 100 - MARGIN
     active = nodes.select("id", "signature", F.col("id").alias("component"))
     seen = found = sets = labels = None
@@ -194,6 +290,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         labels = stored(components(found), "labels")
         active = crowded.drop("component").join(labels, "id", "left").withColumn(
             "component", F.coalesce("component", "id"))
+    apart = nodes.withColumn("component", F.col("id")) if labels is None else nodes.join(labels, "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    pairs = stored(_apart(apart, percent), "apart")
+    if not pairs.isEmpty():
+        ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
+        more = stored(_item_sets(docs, ids.join(sets.select("id"), "id", "left_anti"), shingle_words), "shingles")
+        links = stored(_confirmed(pairs, sets.unionByName(more), percent), "links")
+        if not links.isEmpty():
+            labels = stored(components(links if found is None else found.unionByName(links)), "labels")
     groups = nodes.select("set_key", "id")
     if labels is not None:
         groups = groups.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("id"))

@@ -74,6 +74,16 @@ def test_near_duplicates(docs):
     assert found == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_in_a_crowded_region(spark):
+    # Made-up texts that share a long passage; only the first and the last have little else and are similar enough.
+    rng = random.Random(8)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    passage = fresh(265)
+    table = [(i, " ".join(passage + fresh(20 if i in (0, 299) else 40))) for i in range(300)]
+    found = near_duplicates(spark.createDataFrame(table, "doc_id long, text string").repartition(4), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 299 for i in range(300)}
+
+
 def test_components_of_a_long_chain(spark):
     pairs = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)]
     found = {r.id: r.component for r in components(spark.createDataFrame(pairs, "a long, b long").repartition(6)).collect()}
