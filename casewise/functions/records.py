@@ -42,58 +42,51 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON object.
+# Readings of JSON that its standard does not allow.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    The parser stops at the end of the first value, so the text is parsed inside a
-    list and inside an object: anything before or after the value breaks one of them.
-    """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
-    return F.coalesce(listed.isNotNull() & F.schema_of_variant(wrapped).startswith("OBJECT"), F.lit(False))
-
-
-def json_object(text: str | Column) -> Column:
-    """Parse JSON text to a VARIANT; NULL unless the text is exactly one JSON object."""
-    return F.when(is_json_object(_col(text)), F.try_parse_json(_col(text)))
-
-
-def json_kind(obj: Column, field: str) -> Column:
-    """Type name of one field of a parsed object (``STRING``, ``BIGINT``, ``VOID`` ...); NULL when absent."""
-    return F.schema_of_variant(F.try_variant_get(obj, f"$.{field}", "variant"))
+# Everything up to a number outside any string, and the number.
+_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
-def json_string(obj: Column, field: str) -> Column:
-    """The field when it is a JSON string, else NULL."""
-    return F.when(json_kind(obj, field) == "STRING", F.try_variant_get(obj, f"$.{field}", "string"))
+def json_object(text: str | Column, fields: list[str]) -> Column:
+    """The named fields of a text as a struct of VARIANTs; NULL unless the text is exactly one JSON object.
 
-
-def json_scalar_text(obj: Column, field: str, text: Column) -> Column:
-    """A string field as given, or a number as ``text`` spells it; NULL when absent, null or nested.
-
-    A parsed number has lost its spelling (``1.50``, ``1e3``), so the last spelling after the
-    field's name in ``text`` that has the parsed value is taken.
+    Of a field that is given twice the last value counts; other fields are ignored. The parser stops
+    at the end of the first value, so the text is parsed inside a list that a mark closes: with
+    anything before or after the object, the list isn't just the object and the mark.
     """
-    kind = json_kind(obj, field)
-    scalar = ~(kind.startswith("OBJECT") | kind.startswith("ARRAY") | (kind == "VOID"))
-    value = F.try_variant_get(obj, f"$.{field}", "string")
-    spelled = F.filter(F.regexp_extract_all(text, F.lit(f'"{field}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), 1),
-                       lambda t: t.try_cast("double") == value.try_cast("double"))
-    is_text = kind.isin("STRING", "BOOLEAN")
-    return (F.when(kind.isNotNull() & scalar & is_text, value)
-            .when(kind.isNotNull() & scalar, F.coalesce(F.try_element_at(spelled, F.lit(-1)), value)))
+    text = _col(text)
+    mark = F.xxhash64(text)
+    schema = ", ".join([f"`{f}`: variant" for f in fields] + ["__mark: bigint"])
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"__mark":'), mark.cast("string"), F.lit("}]")),
+                         f"array<struct<{schema}>>", _STRICT)
+    # One element to transform, so that the parsed list is named once and the text parsed once.
+    return F.get(F.transform(F.array(listed), lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, 1)["__mark"] == mark), F.get(found, 0))), 0)
 
 
-MESSAGE_VARIANT_SCHEMA = ", ".join(f"{name} variant" for name, _ in MESSAGE_FIELDS)
+def json_string(value: Column) -> Column:
+    """The text of a VARIANT that is a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def _variant_string(v: Column) -> Column:
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+def json_int32(value: Column) -> Column:
+    """The number of a VARIANT that is a JSON integer of at most 32 bits, else NULL."""
+    as_long = F.try_variant_get(value, "$", "bigint")
+    return F.when((F.schema_of_variant(value) == "BIGINT") & as_long.between(_INT_MIN, _INT_MAX), as_long.cast("int"))
 
 
-def _variant_int32(v: Column) -> Column:
-    as_long = F.try_variant_get(v, "$", "bigint")
-    return F.when((F.schema_of_variant(v) == "BIGINT") & as_long.between(_INT_MIN, _INT_MAX), as_long.cast("int"))
+def json_scalar_texts(text: str | Column, fields: list[str]) -> Column:
+    """The named fields of a JSON object as a struct of text: strings as given, numbers as the text spells them.
+
+    A field that is absent, null or nested is NULL. A parsed number has lost its spelling
+    (``1.50``, ``1e3``), so numbers are put in quotes before the text is parsed.
+    """
+    quoted = json_object(F.regexp_replace(_col(text), _NUMBER, '$1"$2"'), fields)
+    return F.get(F.transform(F.array(quoted), lambda found: F.struct(*[
+        F.when(F.schema_of_variant(found[f]).isin("STRING", "BOOLEAN"), F.try_variant_get(found[f], "$", "string")).alias(f)
+        for f in fields])), 0)
 
 
 def message_columns(value: str | Column) -> list[Column]:
@@ -110,16 +103,11 @@ def message_columns(value: str | Column) -> list[Column]:
 
 
 def _message_struct(value: Column) -> Column:
-    text = value.cast("string")
-    return F.from_json(F.when(is_json_object(text), text), MESSAGE_VARIANT_SCHEMA)
+    return json_object(value.cast("string"), [name for name, _ in MESSAGE_FIELDS])
 
 
 def _fields_of(parsed: Column) -> list[Column]:
-    out = []
-    for name, kind in MESSAGE_FIELDS:
-        v = parsed[name]
-        out.append((_variant_string(v) if kind == "string" else _variant_int32(v)).alias(name))
-    return out
+    return [(json_string if kind == "string" else json_int32)(parsed[name]).alias(name) for name, kind in MESSAGE_FIELDS]
 
 
 def with_message_fields(df: DataFrame, value: str = "value", keep: list[str | Column] | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise import session
-from casewise.functions.records import (ITEM_FIELDS, PUT_FIELDS, json_object, json_scalar_text, json_string,
+from casewise.functions.records import (ITEM_FIELDS, PUT_FIELDS, json_object, json_scalar_texts, json_string,
                                         typed_item_json)
 from casewise.operators import keyed
 from casewise.operators.snapshots import SnapshotTable
@@ -39,16 +39,15 @@ def put_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     JSON string. Attributes take the body's strings as given and numbers as their
     JSON text; absent or null ones, and the daily fields, are NULL.
     """
-    # The body is parsed once, in its own projection, and every attribute is read from that.
-    puts = requests.where(F.col("method") == "PUT").select("request_id", "sent_at", "body",
-                                                           json_object(F.col("body")).alias("__body"))
+    # The body is parsed in a projection of its own, and every attribute is read from that.
+    puts = requests.where(F.col("method") == "PUT").select("request_id", "sent_at", json_object("body", ["id"]).alias("__body"),
+                                                           json_scalar_texts("body", PUT_FIELDS).alias("__values"))
     obj = F.col("__body")
-    item_id = json_string(obj, "id")
+    item_id = json_string(obj["id"])
     reason = (F.when(obj.isNull(), "body is not one JSON object")
               .when(item_id.isNull(), "id is missing or not a JSON string")
               .when(item_id == "", "id is empty"))
-    values = {f: json_scalar_text(obj, f, F.col("body")) for f in PUT_FIELDS}
-    items = [item_id.alias("id")] + [values[f].alias(f) if f in values else F.lit(None).cast("string").alias(f)
+    items = [item_id.alias("id")] + [F.col("__values")[f].alias(f) if f in PUT_FIELDS else F.lit(None).cast("string").alias(f)
                                      for f in ITEM_FIELDS[1:]]
     tagged = puts.select("request_id", "sent_at", reason.alias("reason"), *items)
     accepted = tagged.where(F.col("reason").isNull()).drop("reason")

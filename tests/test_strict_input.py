@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from casewise.functions.dates import strict_day
 from casewise.functions.numbers import digits_to, finite_decimal, whole_number
-from casewise.functions.records import json_object, json_scalar_text, message_columns
+from casewise.functions.records import json_object, json_scalar_texts, message_columns
 from casewise.operators.aggregates import series, write_series_folders
+from casewise.plans.items import put_requests
 from casewise.sources.uploads import file_lines
 
 
@@ -25,18 +25,19 @@ def test_one_carriage_return_is_removed(spark):
 
 def test_only_one_json_object_is_accepted(spark):
     bad = ['{"Date":"a"} junk', '{"Date":"a"}{"Date":"b"}', '{"Date":"a"}, {"Date":"b"}', "{'Date':'a'}", '{"Date":NaN}', "[]",
-           '"x"', "", "1", '{"Date":"a"}, "w":{}', None]
+           '"x"', "", "1", "null", '{"Date":"a"}, "w":{}', '{"Date":"a"}],[{"Date":"b"}', '[{"Date":"a"}]', None]
     good = ['{"Date":"a"}', ' {"Date": "a", "x": {"y": [1]}} \n']
     table = spark.createDataFrame([(t,) for t in bad + good], "t string")
-    found = table.select(json_object("t").isNotNull(), message_columns("t")[0].isNotNull()).collect()
+    found = table.select(json_object("t", ["Date"]).isNotNull(), message_columns("t")[0].isNotNull()).collect()
     assert [tuple(r) for r in found] == [(False, False)] * len(bad) + [(True, True)] * len(good)
 
 
 def test_numbers_keep_their_spelling(spark):
     texts = {'{"n":12.0}': "12.0", '{"n": 1.50}': "1.50", '{"n":1e3}': "1e3", '{"n":12345678901234567890}': "12345678901234567890",
+             '{"n":1.5,"x":{"n":1.50}}': "1.5", '{"n":7,"n":8.0}': "8.0", '{"s":"\\"n\\":5, 6","n":-0.0}': "-0.0",
              '{"n":"1.50"}': "1.50", '{"m":{"n":2},"n":3}': "3", '{"n":null}': None, '{"n":[1]}': None}
     table = spark.createDataFrame([(t,) for t in texts], "t string")
-    assert [r[0] for r in table.select(json_scalar_text(json_object("t"), "n", F.col("t"))).collect()] == list(texts.values())
+    assert [r[0] for r in table.select(json_scalar_texts("t", ["n"])["n"]).collect()] == list(texts.values())
 
 
 def test_region_names_that_look_like_numbers_stay_text(spark, tmp_path):
@@ -45,3 +46,18 @@ def test_region_names_that_look_like_numbers_stay_text(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "series")).select("name", "n")
     assert sorted(map(tuple, back.collect())) == [("", 3), ("01", 1), ("02", 2)]
     assert series(table, "name", ["n"]).count() == 3
+
+
+def test_the_last_of_repeated_fields_counts(spark):
+    texts = {'{"x":{"a":1,"a":2},"Date":"b"}': ("b", None), '{"Date":"a","Confirmed":1,"Confirmed":2}': ("a", 2),
+             '{"Date":"a","Date":5,"Confirmed":3}': (None, 3), '{"Date":{"a":1,"a":2},"Confirmed":4}': (None, 4),
+             '{"Date":"a","Confirmed":153.0}': ("a", None), '{"Confirmed":1e2,"Date":"a"}': ("a", None), '{"Confirmed":2147483648}': (None, None)}
+    columns = message_columns("t")
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select(columns[0], columns[2]).collect()
+    assert [tuple(r) for r in found] == list(texts.values())
+
+
+def test_a_put_that_repeats_a_field_is_accepted(spark):
+    rows = [(1, None, "PUT", '{"id":"b","numconf":7,"numconf":8}'), (2, None, "PUT", '{"id":"a","numconf":1.5,"x":{"numconf":1.50}}')]
+    accepted, rejected = put_requests(spark.createDataFrame(rows, "request_id long, sent_at timestamp, method string, body string"))
+    assert {r.id: r.numconf for r in accepted.collect()} == {"a": "1.5", "b": "8"} and rejected.count() == 0
