@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewise import session
@@ -99,12 +99,16 @@ def items_to_typed_json(store: DataFrame) -> DataFrame:
     return store.select("id", typed_item_json(ITEM_FIELDS).alias("item"))
 
 
-def replay(files: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The store after applying upload lines, puts and deletes in time order.
+EVENT_ORDER = ["ts", "src", "path", "line_no", "request_id"]
+#: Answering gets in order looks through the writes of one item in spans of so many seconds.
+SPAN_SECONDS = 86_400
+
 
-    Every write is an event ordered by (time, uploads before requests, path, line
-    number, request id); the last event per id decides: a put or line leaves that
-    row, a delete leaves nothing. Rejected lines and puts change nothing.
+def write_events(files: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every write as an event, and the rejected lines and puts.
+
+    Events are ordered by ``EVENT_ORDER``: time, uploads before requests, path, line number, request
+    id. A put or line carries its whole item; a delete is marked ``deleted``.
     """
     lines, bad_lines = split_upload_files(files)
     puts, bad_puts = put_requests(requests)
@@ -121,16 +125,55 @@ def replay(files: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]
                                    "request_id", F.lit(True).alias("deleted"), F.col("item_id").alias("id"),
                                    *[nothing.cast("string").alias(f) for f in ITEM_FIELDS[1:]])
     events = line_events.unionByName(put_events).unionByName(delete_events)
-    last = keyed.newest_per_key(events, "id", ["ts", "src", "path", "line_no", "request_id"],
-                                ["deleted"] + ITEM_FIELDS)
-    store = last.where(~F.col("deleted")).select(*ITEM_FIELDS)
     rejects = reduce(DataFrame.unionByName, [
         bad_lines.select(F.lit("line").alias("kind"), "path", "line_no", F.lit(None).cast("bigint").alias("request_id"),
                          "reason"),
         bad_puts.select(F.lit("put").alias("kind"), F.lit(None).cast("string").alias("path"),
                         F.lit(None).cast("int").alias("line_no"), "request_id", "reason"),
     ])
-    return store, rejects
+    return events, rejects
+
+
+def replay(files: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The store after applying upload lines, puts and deletes in time order.
+
+    The last event per id decides: a put or line leaves that row, a delete leaves nothing.
+    Rejected lines and puts change nothing.
+    """
+    events, rejects = write_events(files, requests)
+    last = keyed.newest_per_key(events, "id", EVENT_ORDER, ["deleted"] + ITEM_FIELDS)
+    return last.where(~F.col("deleted")).select(*ITEM_FIELDS), rejects
+
+
+def answer_gets_in_order(files: DataFrame, requests: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
+    """Each GET with ``found`` and the item as the store held it at that moment; all NULL when there was none.
+
+    Gets are put among the writes to their item, and each takes the last write before it. An item's
+    history is looked through in spans of time, so that even one that most requests name is spread over
+    many tasks; what a span starts with is the last write of the spans before it, of
+    which only one row each is compared.
+    """
+    events, _ = write_events(files, requests)
+    gets = requests.where(F.col("method") == "GET").select(
+        F.col("sent_at").alias("ts"), F.lit(1).alias("src"), F.lit(None).cast("string").alias("path"),
+        F.lit(None).cast("int").alias("line_no"), "request_id", F.col("item_id").alias("key"))
+    writes = events.select(*EVENT_ORDER, F.col("id").alias("key"), F.struct("deleted", *ITEM_FIELDS).alias("write"))
+    history = writes.unionByName(gets, allowMissingColumns=True).withColumn("span", F.floor(F.unix_seconds("ts") / span_seconds))
+
+    in_span = Window.partitionBy("key", "span").orderBy(*EVENT_ORDER)
+    latest = F.last("write", ignorenulls=True).over(in_span.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    asked = history.withColumn("latest", latest).where((F.col("src") == 1) & F.col("write").isNull())
+
+    # A span with gets only has no write of its own: max_by leaves out rows whose order is NULL.
+    order = F.when(F.col("write").isNotNull(), F.struct(*EVENT_ORDER))
+    spans = history.where(F.col("key").isNotNull()).groupBy("key", "span").agg(F.max_by("write", order).alias("last_write"))
+    earlier = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.select("key", "span", F.last("last_write", ignorenulls=True).over(earlier).alias("carried"))
+
+    item = F.coalesce("latest", "carried")
+    there = F.coalesce(~item["deleted"], F.lit(False))
+    return asked.join(carried, ["key", "span"], "left").select(
+        "request_id", there.alias("found"), *[F.when(there, item[f]).alias(f) for f in ITEM_FIELDS])
 
 
 # Queries over the stored uploads and requests.
@@ -182,6 +225,10 @@ def replay_item_requests_query(spark: SparkSession, folder: str) -> DataFrame:
     return publish_with_rejects(spark, "replay_item_requests", state, rejects)
 
 
+def answer_gets_in_order_query(spark: SparkSession, folder: str) -> DataFrame:
+    return answer_gets_in_order(_files(spark, folder), _requests(spark, folder))
+
+
 def upload_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the stored ``.csv`` uploads that the store refuses, with the reason."""
     _, rejected = split_upload_files(_files(spark, folder))
@@ -269,8 +316,7 @@ SELECT r.request_id, CAST(CASE WHEN s.id IS NULL THEN 0 ELSE 1 END AS INTEGER) A
 FROM item_requests r LEFT JOIN ({ITEMS_TO_TYPED_JSON_SQL}) s ON r.item_id = s.id
 WHERE r.method = 'GET'"""
 
-REPLAY_ITEM_REQUESTS_SQL = f"""
-WITH events AS (
+WRITE_EVENTS_SQL = f"""
   SELECT arrived_at AS ts, 0 AS src, path, line_no, CAST(NULL AS BIGINT) AS request_id, false AS deleted,
          {_FIELDS_SQL}
   FROM ({UPLOAD_LINES_SQL}) u WHERE status = 'accepted'
@@ -278,12 +324,28 @@ WITH events AS (
   SELECT sent_at, 1, NULL, NULL, request_id, false, {", ".join(ITEM_FIELDS)} FROM ({ACCEPTED_PUTS_SQL}) p
   UNION ALL
   SELECT sent_at, 1, NULL, NULL, request_id, true, item_id, {", ".join("NULL" for _ in ITEM_FIELDS[1:])}
-  FROM item_requests WHERE method = 'DELETE' AND item_id IS NOT NULL)
+  FROM item_requests WHERE method = 'DELETE' AND item_id IS NOT NULL"""
+
+REPLAY_ITEM_REQUESTS_SQL = f"""
+WITH events AS ({WRITE_EVENTS_SQL})
 SELECT {", ".join(ITEM_FIELDS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts DESC, src DESC, path DESC NULLS LAST,
                                                         line_no DESC NULLS LAST, request_id DESC NULLS LAST) AS rn
   FROM events) x WHERE rn = 1 AND NOT deleted"""
 
+ANSWER_GETS_IN_ORDER_SQL = f"""
+WITH events AS ({WRITE_EVENTS_SQL}),
+before AS (
+  SELECT g.request_id AS get_id, e.*, row_number() OVER (
+    PARTITION BY g.request_id ORDER BY e.ts DESC, e.src DESC, e.path DESC NULLS LAST, e.line_no DESC NULLS LAST,
+                                       e.request_id DESC NULLS LAST) AS rn
+  FROM item_requests g JOIN events e ON e.id = g.item_id
+    AND (e.ts < g.sent_at OR (e.ts = g.sent_at AND (e.src = 0 OR e.request_id < g.request_id)))
+  WHERE g.method = 'GET')
+SELECT g.request_id, b.get_id IS NOT NULL AS found, {", ".join(f"b.{f}" for f in ITEM_FIELDS)}
+FROM item_requests g LEFT JOIN (SELECT * FROM before WHERE rn = 1 AND NOT deleted) b ON b.get_id = g.request_id
+WHERE g.method = 'GET'"""
+
 UPLOAD_REJECTS_SQL = f"""
 SELECT path, line_no, line,
        CASE WHEN len(parts) < 11 THEN printf('%d fields, 11 needed', len(parts)) ELSE 'empty id' END AS reason

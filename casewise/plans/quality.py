@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewise.functions.dates import DAY_FIRST, ISO, sql_day_first, sql_iso, strict_day
+from casewise.functions.records import with_message_fields
 from casewise.plans.analysis import HOME
 from casewise.sources import feeds
+from casewise.streaming.messages import PARSED_MESSAGES_SQL
 
 ROLLUP = "Arvenia"
 NOT_A_REGION = ["Repatriated travellers"]
@@ -77,6 +79,34 @@ def rollup_consistency(national: DataFrame) -> DataFrame:
     return per_day.withColumn("diff_cases", F.col("rollup_cases") - F.col("region_cases"))
 
 
+def compare_topic_with_feed(national: DataFrame, records: DataFrame) -> DataFrame:
+    """The regions' days on which the message topic and the national feed disagree, with a ``status``.
+
+    A day and region that only one side has is 'not on topic' or 'not in feed'; 'count differs' when both have it but
+    share no confirmed count. Every distinct count of a day and region is first marked with the
+    sides that report it, so no side's counts are gathered in sets and repeats change nothing.
+    """
+    feed = national.where(~F.col("prname").isin(ROLLUP, *NOT_A_REGION)).select(
+        strict_day("date", DAY_FIRST).alias("day"), F.col("prname").alias("Province"), F.col("numconf").alias("count"),
+        F.lit(True).alias("in_feed"), F.lit(False).alias("on_topic"))
+    topic = with_message_fields(records).select(
+        strict_day("Date", DAY_FIRST).alias("day"), "Province", F.col("Confirmed").cast("bigint").alias("count"),
+        F.lit(False).alias("in_feed"), F.lit(True).alias("on_topic"))
+    counts = (feed.unionByName(topic).where(F.col("day").isNotNull() & F.col("Province").isNotNull())
+              .groupBy("day", "Province", "count").agg(F.max("in_feed").alias("in_feed"), F.max("on_topic").alias("on_topic")))
+    pairs = counts.groupBy("day", "Province").agg(
+        F.max("in_feed").alias("in_feed"), F.max("on_topic").alias("on_topic"),
+        F.max(F.col("in_feed") & F.col("on_topic") & F.col("count").isNotNull()).alias("agree"),
+        F.max(F.when(F.col("in_feed"), F.col("count"))).alias("feed_confirmed"),
+        F.max(F.when(F.col("on_topic"), F.col("count"))).alias("topic_confirmed"))
+    status = (F.when(~F.col("on_topic"), "not on topic").when(~F.col("in_feed"), "not in feed").otherwise("count differs"))
+    return pairs.where(~F.col("agree")).select("day", "Province", status.alias("status"), "feed_confirmed", "topic_confirmed")
+
+
+def compare_topic_with_feed_query(spark: SparkSession, folder: str) -> DataFrame:
+    return compare_topic_with_feed(feeds.national(spark, folder), feeds.table(spark, folder, "feed_messages"))
+
+
 def feed_quality_report_query(spark: SparkSession, folder: str) -> DataFrame:
     return feed_quality_report(feeds.national(spark, folder), feeds.world(spark, folder))
 
@@ -116,3 +146,17 @@ SELECT day,
        AS BIGINT) AS diff_cases
 FROM (SELECT DISTINCT *, {sql_day_first('date')} AS day FROM region_reports) r
 WHERE day IS NOT NULL AND prname <> 'Repatriated travellers' GROUP BY day"""
+
+
+COMPARE_TOPIC_WITH_FEED_SQL = f"""
+WITH f AS (SELECT {sql_day_first('date')} AS day, prname AS Province, numconf AS n FROM region_reports
+           WHERE prname NOT IN ('Arvenia', 'Repatriated travellers') AND day IS NOT NULL),
+t AS (SELECT {sql_day_first('Date')} AS day, Province, CAST(Confirmed AS BIGINT) AS n FROM ({PARSED_MESSAGES_SQL}) p
+      WHERE Province IS NOT NULL AND {sql_day_first('Date')} IS NOT NULL),
+fk AS (SELECT day, Province, list(DISTINCT n) AS counts, max(n) AS feed_confirmed FROM f GROUP BY ALL),
+tk AS (SELECT day, Province, list(DISTINCT n) AS counts, max(n) AS topic_confirmed FROM t GROUP BY ALL)
+SELECT day, Province, CASE WHEN tk.found IS NULL THEN 'not on topic'
+                           WHEN fk.found IS NULL THEN 'not in feed' ELSE 'count differs' END AS status,
+       feed_confirmed, topic_confirmed
+FROM (SELECT *, true AS found FROM fk) fk FULL JOIN (SELECT *, true AS found FROM tk) tk USING (day, Province)
+WHERE fk.found IS NULL OR tk.found IS NULL OR NOT coalesce(list_has_any(fk.counts, tk.counts), false)"""
