@@ -7,10 +7,12 @@ Jobs:
 * ``load-warehouse JOB_NAME TEMP_DIR GLOBAL URL`` — map and conform the global feed and append it over JDBC;
 * ``upsert-uploads UPLOAD_FOLDER ROOT`` — apply newly arrived ``.csv`` files to the item store under ROOT;
 * ``latest-by-province ROOT (--kafka SERVERS TOPIC | --stored FOLDER NAME)`` — bring the table of each
-  province's newest report under ROOT up to date from the message topic.
+  province's newest report under ROOT up to date from the message topic;
+* ``relay-topic ROOT --from FORMAT NAME=VALUE ... --to FORMAT NAME=VALUE ...`` — reshape every record that arrives on
+  one topic and append it to another, until the file ``ROOT/stop`` exists.
 
-The two stream jobs process what has arrived since their last run (their checkpoint is under ROOT) and stop,
-so a scheduler can run them as often as it likes.
+``upsert-uploads`` and ``latest-by-province`` process what has arrived since their last run (their checkpoint is
+under ROOT) and stop, so a scheduler can run them as often as it likes.
 """
 
 from __future__ import annotations
@@ -57,6 +59,12 @@ def parse(argv: list[str]) -> argparse.Namespace:
     source = lp.add_mutually_exclusive_group(required=True)
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"))
     source.add_argument("--stored", nargs=2, metavar=("FOLDER", "NAME"))
+
+    relay = jobs.add_parser("relay-topic", help="reshape records from one topic to another until told to stop")
+    relay.add_argument("root")
+    relay.add_argument("--from", dest="source", nargs="+", required=True, metavar=("FORMAT", "NAME=VALUE"))
+    relay.add_argument("--to", dest="target", nargs="+", required=True, metavar=("FORMAT", "NAME=VALUE"))
+    relay.add_argument("--interval", default="10 seconds", help="how often to look for new records")
     return parser.parse_args(argv)
 
 
@@ -82,6 +90,15 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
         files = uploads.upload_folder_source(spark, args.upload_folder, files_per_batch=args.files_per_batch)
         store = uploads.file_upsert(files, args.root)
         summary = {"job": args.job, "items": store.count()}
+    elif args.job == "relay-topic":
+        from casewise.streaming import messages, topics
+
+        (read, *given), (write, *wanted) = args.source, args.target
+        records = topics.source(spark, read, dict(option.split("=", 1) for option in given))
+        query = messages.relay(records, write, dict(option.split("=", 1) for option in wanted), f"{args.root}/checkpoint",
+                               interval=args.interval)
+        topics.run_until_signalled(query, spark, f"{args.root}/stop")
+        summary = {"job": args.job, "batches": query.lastProgress["batchId"] + 1 if query.lastProgress else 0}
     elif args.job == "latest-by-province":
         from casewise.streaming import messages, topics
 

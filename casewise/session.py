@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +70,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
 def unique_name(label: str) -> str:
     """A catalog-safe name that no earlier run used."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int | None) -> Iterator[None]:
+    """Change a session setting for the duration of a block; ``None`` leaves it as it is."""
+    before = spark.conf.get(name, None)
+    if value is not None:
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        if value is not None:
+            spark.conf.unset(name) if before is None else spark.conf.set(name, before)
