@@ -34,6 +34,8 @@ def parse(argv: list[str]) -> argparse.Namespace:
     daily.add_argument("output_path")
     daily.add_argument("--format", default="csv", help="input format of both feeds (csv, parquet, ...)")
 
+    daily.add_argument("--table", help="catalog table that then shows the new report")
+
     cat = jobs.add_parser("reconcile-from-catalog", help="the report from catalog tables, appended as CSV")
     cat.add_argument("job_name")
     cat.add_argument("output_path")
@@ -75,7 +77,7 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     if args.job == "reconcile-feeds":
         from casewise.plans import reconcile
 
-        reconcile.reconcile_feeds(spark, args.national_path, args.global_path, args.output_path, args.format)
+        reconcile.reconcile_feeds(spark, args.national_path, args.global_path, args.output_path, args.format, args.table)
         out = reconcile.report_output(spark, args.output_path)
         summary = {"job": args.job, "version": out.latest_version(), "folder": out.folder()}
     elif args.job == "reconcile-from-catalog":

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 DIGITS = r"\A[0-9]+\z"
 SIGNED_DIGITS = r"\A-?[0-9]+\z"
 DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NOT_FINITE = r"\A(NaN|[+-]?Inf(inity)?)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -35,3 +36,9 @@ def finite_decimal(c: str | Column) -> Column:
     text = _col(c)
     value = text.try_cast("double")
     return F.when(text.rlike(DECIMAL) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
+def any_double(c: str | Column) -> Column:
+    """The double when the text is a decimal number, ``NaN`` or an infinity, else NULL."""
+    text = _col(c)
+    return F.when(text.rlike(DECIMAL) | text.rlike(NOT_FINITE), text.try_cast("double"))

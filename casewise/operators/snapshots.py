@@ -23,18 +23,20 @@ class SnapshotTable:
 
     Snapshots are Parquet by default; ``fmt`` and ``options`` choose another file
     format (such as headerless CSV), and ``schema`` is then needed to read one back.
+    ``read_options`` replace ``options`` for reading where the two differ.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", options: dict | None = None,
-                 schema=None):
+                 schema=None, read_options: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.options = dict(options or {})
+        self.read_options = self.options if read_options is None else dict(read_options)
         self.schema = schema
 
     def _load(self, *folders: str) -> DataFrame:
-        reader = self.spark.read.format(self.fmt).options(**self.options)
+        reader = self.spark.read.format(self.fmt).options(**self.read_options)
         if self.schema is not None:
             reader = reader.schema(self.schema)
         return reader.load(list(folders) if len(folders) > 1 else folders[0])

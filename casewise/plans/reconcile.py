@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casewise import session
 from casewise.functions.dates import DAY_FIRST, ISO, iso_text, sql_day_first, sql_iso, strict_day
@@ -99,24 +100,42 @@ def report(spark: SparkSession, folder: str, with_day: bool = False) -> DataFram
 
 def report_output(spark: SparkSession, output_path: str) -> SnapshotTable:
     """The report's output folder: each run adds a complete headerless-CSV version; readers take the newest."""
-    return SnapshotTable(spark, output_path, fmt="csv", options={"header": "false", **feeds.KEEP_SPACES},
-                         schema=REPORT_SCHEMA)
+    return SnapshotTable(spark, output_path, fmt="csv", options={"header": "false", **files.EXACT_CSV},
+                         schema=REPORT_SCHEMA, read_options={"header": "false", **files.EXACT_CSV_READ})
+
+
+def point_to_newest(spark: SparkSession, output_path: str, table: str) -> DataFrame:
+    """Let the catalog table ``table`` show the newest complete report in ``output_path``.
+
+    Readers of the table need not know about versions. Its location moves in one step and only to a complete report,
+    so they see the report before or the new one, also while a run is writing or after one that broke off.
+    """
+    newest = report_output(spark, output_path)
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=newest.folder(), source="csv", schema=StructType.fromDDL(REPORT_SCHEMA), **newest.read_options)
+    else:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {catalog.sql_text(newest.folder())}")
+        spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def reconcile_feeds(spark: SparkSession, national_path: str, global_path: str, output_path: str,
-                    fmt: str = "csv") -> DataFrame:
+                    fmt: str = "csv", table: str | None = None) -> DataFrame:
     """The daily job: read both feeds, check their columns, write the sorted report as headerless CSV.
 
     Each run replaces the report in ``output_path`` by adding a new complete
     version folder (the previous one stays, nothing is deleted); see
     :func:`report_output`. The sort is one range-partitioned exchange, so part
-    files follow one another in report order. Returns the sorted report.
+    files follow one another in report order. With ``table``, that catalog table then shows the
+    new report (:func:`point_to_newest`). Returns the sorted report as read back from its files.
     """
     national = feeds.read_feed(spark, national_path, feeds.NATIONAL_SCHEMA, fmt)
     world = feeds.read_feed(spark, global_path, feeds.GLOBAL_SCHEMA, fmt)
-    result = build_report(national, world).orderBy("Province", "Date", "Confirmed")
-    report_output(spark, output_path).publish(result)
-    return result
+    order = ["Province", "Date", "Confirmed"]
+    written = report_output(spark, output_path).publish(build_report(national, world).orderBy(order))
+    if table:
+        point_to_newest(spark, output_path, table)
+    return written.orderBy(order)
 
 
 def reconcile_feeds_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,14 +151,23 @@ def catalog_report(national: DataFrame, world: DataFrame) -> DataFrame:
                         recovered=F.col("recovered"))
 
 
+def staged_report(report_df: DataFrame, label: str) -> DataFrame:
+    """The report written once to the work folder, for jobs that use it more than once."""
+    return SnapshotTable(report_df.sparkSession, session.run_folder(report_df.sparkSession, f"{label}-report")).publish(report_df)
+
+
 def reconcile_from_catalog(spark: SparkSession, job_name: str, database: str, output_path: str,
                            national_table: str = "region_reports", global_table: str = "world_reports") -> DataFrame:
-    """The catalog job: read both feeds by catalog name, sort by Date, Country, Province and append CSV with a header."""
+    """The catalog job: read both feeds by catalog name, sort by Date, Country, Province and append CSV with a header.
+
+    The feeds are joined once, into a table of the run's work folder; the output folder also holds earlier reports.
+    """
     spark.sparkContext.setJobDescription(job_name)
     try:
         national = catalog.scan_catalog_table(spark, database, national_table)
         world = catalog.scan_catalog_table(spark, database, global_table)
-        result = catalog_report(national, world).orderBy("Date", "Country", "Province")
+        joined = staged_report(catalog_report(national, world), job_name)
+        result = joined.orderBy("Date", "Country", "Province")
         files.write_csv(result, output_path, header=True, mode="append")
         log.info("%s appended the report to %s", job_name, output_path)
         return result
@@ -168,7 +196,7 @@ def publish_report_table(spark: SparkSession, report_df: DataFrame, table: str,
     view; so publishing twice leaves the same rows and no file is deleted.
     """
     view = f"{table}_source"
-    catalog.temp_view_sql(report_df, view, f"SELECT * FROM {view}")
+    catalog.temp_view_sql(report_df.withColumn("Recovered", digits_to("Recovered", "int")), view, f"SELECT * FROM {view}")
     versions = [int(n[1:].split(".")[0]) for n in storage.list_children(spark, path)
                 if n.startswith("v") and n[1:].split(".")[0].isdigit()]
     location = f"{path.rstrip('/')}/v{max(versions, default=0) + 1:010d}.{uuid.uuid4().hex[:8]}"
@@ -181,8 +209,7 @@ def publish_report_table(spark: SparkSession, report_df: DataFrame, table: str,
     spark.sql(
         f"INSERT INTO TABLE {table} "
         f"SELECT Date, Country, Province, Latitude, Longitude, CAST(Confirmed AS INT), "
-        f"CAST(CASE WHEN Recovered RLIKE '^[0-9]+$' THEN TRY_CAST(Recovered AS INT) END AS INT), "
-        f"CAST(Deaths AS INT) FROM {view} ORDER BY Province, Confirmed, Date"
+        f"Recovered, CAST(Deaths AS INT) FROM {view} ORDER BY Province, Confirmed, Date"
     )
     spark.catalog.dropTempView(view)
     return spark.table(table)
@@ -206,6 +233,15 @@ def export_report_parquet_query(spark: SparkSession, folder: str) -> DataFrame:
     return export_report_parquet(report(spark, folder), f"{out}/report")
 
 
+def deliver_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the catalog-variant report of the stored feeds as CSV with a header line, JSON lines and Parquet."""
+    report_df = staged_report(catalog_report(feeds.national(spark, folder), feeds.world(spark, folder)), "deliver_report")
+    out = session.run_folder(spark, "deliver_report")
+    return files.deliver(report_df, [files.Target("csv", "csv", {"path": f"{out}/csv", "header": "true"}),
+                                     files.Target("json", "json", {"path": f"{out}/json"}),
+                                     files.Target("parquet", "parquet", {"path": f"{out}/parquet"})])
+
+
 # Reference statements (DuckDB, over the stored tables as views) stating what the report queries return.
 
 def _report_sql(national_excluded: list[str], global_excluded: list[str], recovered: str) -> str:
@@ -231,3 +267,6 @@ SELECT Date AS FinalDate, Country, Province, Latitude, Longitude, CAST(Confirmed
        CASE WHEN regexp_full_match(Recovered, '[0-9]+') THEN TRY_CAST(Recovered AS INTEGER) END AS Recovered,
        CAST(Deaths AS INTEGER) AS Deaths
 FROM ({CATALOG_REPORT_SQL}) r"""
+
+DELIVER_REPORT_SQL = f"""
+SELECT target, r.* FROM ({CATALOG_REPORT_SQL}) r CROSS JOIN (VALUES ('csv'), ('json'), ('parquet')) t(target)"""

@@ -1,4 +1,4 @@
-"""Listing and marking folders through Hadoop's FileSystem, so paths may be local, HDFS or object storage."""
+"""Listing folders through Hadoop's FileSystem, so paths may be local, HDFS or object storage."""
 
 from __future__ import annotations
 
@@ -27,13 +27,3 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file, such as a marker or manifest."""
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()

@@ -153,6 +153,7 @@ def test_delimited_crawler_skips_header_and_short_lines(spark, tmp_root):
                                                                          ("x", "double")]
     rows = sorted(tuple(r) for r in spark.table("crawled_text.things").collect())
     assert rows == [("a", 1, 1.5), ("b", 2, None), ("d", 4, 2.0)]
+    assert spark.table("crawled_text.things").count() == spark.table("crawled_text.things").select("k").distinct().count() == 3
 
 
 def test_case_database_twice_gives_the_same_counts(spark, tmp_root):
