@@ -11,7 +11,10 @@ a group of thousands of copies.
 
 What these rounds leave apart is then joined exactly. Two sets as similar as a link asks
 share an item among the first of each, whatever the order of items, so sets of different
-groups that share one are compared in full. The order puts common items last.
+groups that share one are compared. The order puts common items last.
+
+Before two full sets are brought together, a small sketch of each bounds how much they can
+share. The bound holds always, so it loses no link, and few pairs but links pass it.
 """
 
 from __future__ import annotations
@@ -63,6 +66,29 @@ def signature(items: np.ndarray) -> np.ndarray:
     return mix(least + _SLOPES).astype(">u2")
 
 
+def sketch(items: np.ndarray) -> bytes:
+    """A bit for each value of the items' low bits: whether an odd number of items has it. There are two to four bits an item."""
+    bits = max(512, 1 << (2 * len(items) - 1).bit_length())
+    odd = np.bincount((items & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def most_shared(left: bytes, right: bytes, total: int) -> int:
+    """An upper bound of the items that two sets of ``total`` items together share.
+
+    Items of both sets cancel out in the difference of the sketches, and every bit left needs an item of only one set.
+    """
+    x, y = (int.from_bytes(side, "little") for side in (left, right))
+    sizes = [8 * len(left), 8 * len(right)]
+    while sizes[0] > sizes[1]:
+        sizes[0] //= 2
+        x = (x >> sizes[0]) ^ (x & ((1 << sizes[0]) - 1))
+    while sizes[1] > sizes[0]:
+        sizes[1] //= 2
+        y = (y >> sizes[1]) ^ (y & ((1 << sizes[1]) - 1))
+    return (total - (x ^ y).bit_count()) // 2
+
+
 def _common_items(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Common shingles, sorted, and how often each occurs in one of ``COUNTED_SHARE`` documents.
 
@@ -97,20 +123,21 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, signatures, firsts = [], [], [], []
+            sizes, keys, signatures, firsts, sketches = [], [], [], [], []
             for text in texts(batch):
                 items = shingles(text, size)
                 sizes.append(len(items))
                 keys.append(xxh3_128_digest(items.tobytes()) if len(items) else None)
                 signatures.append(signature(items).tobytes() if len(items) else None)
                 firsts.append(first_items(items, common, percent).tobytes() if len(items) else None)
+                sketches.append(sketch(items) if len(items) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(signatures, pa.binary()), pa.array(firsts, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "signature", "firsts"])
+                 pa.array(signatures, pa.binary()), pa.array(firsts, pa.binary()), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "set_key", "signature", "firsts", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_key binary, signature binary, firsts binary")
+        sign, "doc_id long, n_shingles long, set_key binary, signature binary, firsts binary, sketch binary")
 
 
 def _neighbours(nodes: DataFrame, turn: int) -> DataFrame:
@@ -227,11 +254,26 @@ def _similar(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
             .select("a", "b", "left", "right").mapInArrow(agree, "a long, b long"))
 
 
+def _bounded(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can be similar enough, as far as the sketches of their sets tell."""
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            totals = batch.column("total").to_pylist()
+            shared = [most_shared(*row) for row in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), totals)]
+            yield batch.select(["a", "b"]).filter(pa.array(
+                [100 * most >= percent * (total - most) for most, total in zip(shared, totals)], pa.bool_()))
+
+    nodes = nodes.hint("merge")
+    return (pairs.join(nodes.select(F.col("id").alias("a"), F.col("sketch").alias("left"), F.col("n_shingles").alias("x")), "a")
+            .join(nodes.select(F.col("id").alias("b"), F.col("sketch").alias("right"), F.col("n_shingles").alias("y")), "b")
+            .select("a", "b", "left", "right", (F.col("x") + F.col("y")).alias("total")).mapInArrow(bound, "a long, b long"))
+
+
 def _item_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """The shingle sets of the named documents, as sorted packed 32-bit hashes."""
+    """The shingle sets of the named documents, as sorted packed 64-bit hashes."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [np.sort((shingles(t, size) >> np.uint64(32)).astype(np.uint32)).tobytes() for t in texts(batch)]
+            packed = [shingles(t, size).tobytes() for t in texts(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], ["id", "items"])
 
     return (docs.select("doc_id", "text").join(ids.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left_semi")
@@ -244,7 +286,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             linked = []
             for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = np.frombuffer(left.as_py(), np.uint32), np.frombuffer(right.as_py(), np.uint32)
+                x, y = np.frombuffer(left.as_py(), np.uint64), np.frombuffer(right.as_py(), np.uint64)
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * shared >= percent * (len(x) + len(y) - shared))
@@ -268,7 +310,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     signed = stored(_signed(docs, shingle_words, percent), "signatures")
     nodes = stored(signed.where("set_key is not null and doc_id is not null").groupBy("set_key")
-                   .agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "firsts")]), "nodes")
+                   .agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n_shingles", "signature", "firsts", "sketch")]), "nodes")
     least = percent / 100 - MARGIN
     active = nodes.select("id", "signature", F.col("id").alias("component"))
     seen = found = sets = labels = None
@@ -276,7 +318,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         fresh = _neighbours(active, turn)
         fresh = stored(fresh if seen is None else fresh.join(seen, ["a", "b"], "left_anti"), "neighbours")
         seen = fresh if seen is None else seen.unionByName(fresh)
-        pairs = _similar(fresh, active, least)
+        pairs = _bounded(_similar(fresh, active, least), nodes, percent)
         if sets is None:
             pairs = stored(pairs, "pairs")
             ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
@@ -292,7 +334,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             "component", F.coalesce("component", "id"))
     apart = nodes.withColumn("component", F.col("id")) if labels is None else nodes.join(labels, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
-    pairs = stored(_apart(apart, percent), "apart")
+    pairs = stored(_bounded(stored(_apart(apart, percent), "apart"), nodes, percent), "bounded")
     if not pairs.isEmpty():
         ids = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
         more = stored(_item_sets(docs, ids.join(sets.select("id"), "id", "left_anti"), shingle_words), "shingles")
