@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from casewise.llm.components import components
-from casewise.llm.storage import stored
+from casewise.llm.storage import row_mark, stored
 from casewise.llm.words import mix, ngram_hashes, texts, word_hashes
 
 HASHES = 128
@@ -132,12 +132,12 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 firsts.append(first_items(items, common, percent).tobytes() if len(items) else None)
                 sketches.append(sketch(items) if len(items) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                [batch.column("doc_id"), batch.column("mark"), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                  pa.array(signatures, pa.binary()), pa.array(firsts, pa.binary()), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "signature", "firsts", "sketch"])
+                ["doc_id", "mark", "n_shingles", "set_key", "signature", "firsts", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_key binary, signature binary, firsts binary, sketch binary")
+    return docs.select("doc_id", row_mark(), "text").mapInArrow(
+        sign, "doc_id long, mark long, n_shingles long, set_key binary, signature binary, firsts binary, sketch binary")
 
 
 def _neighbours(nodes: DataFrame, turn: int) -> DataFrame:
@@ -299,14 +299,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Return (doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
+    """Return (doc_id, n_shingles, component_id, mark, kept) for every row of ``docs`` (doc_id, text).
 
     Two documents are linked when their shingle sets have 100 * intersection >=
     ``percent`` * union; ``component_id`` is the smallest doc_id reachable over links,
     and ``kept`` marks the document that bears it. A text that is NULL or has no word
     has an empty set and is linked with nothing. A row without a doc_id cannot be named
     by a link: its component is NULL and it is kept. Rows that repeat a doc_id are
-    judged each by its own text. Other columns are ignored.
+    judged each by its own text; ``mark`` (see ``row_mark``) tells them apart. Other columns are ignored.
     """
     signed = stored(_signed(docs, shingle_words, percent), "signatures")
     nodes = stored(signed.where("set_key is not null and doc_id is not null").groupBy("set_key")
@@ -345,8 +345,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     if labels is not None:
         groups = groups.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("id", "doc_id"))
-    return (signed.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left")
-            .select("doc_id", "n_shingles", own.alias("component_id"))
+    return (signed.select("doc_id", "mark", "n_shingles", "set_key").join(groups, "set_key", "left")
+            .select("doc_id", "n_shingles", own.alias("component_id"), "mark")
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 

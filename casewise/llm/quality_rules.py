@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casewise.llm.storage import row_mark
 from casewise.llm.words import ngram_hashes, texts, word_hashes
 
 BUCKETS = 1 << 16
-TRUSTED_DOCUMENTS = 20_000
 PRIOR = 4096
 THRESHOLD = -0.7
 MIN_WORDS = 50
@@ -43,9 +43,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Per bucket, the log of its probability in trusted documents over that in all ``docs``.
 
     The trusted counts are smoothed with ``PRIOR`` n-grams dealt out as in all documents.
-    ``trusted`` (doc_id) holds at most ``TRUSTED_DOCUMENTS`` rows, so it is broadcast;
-    counts are summed per batch before they are shuffled, and one row per bucket
-    reaches the driver.
+    Every document of ``trusted`` (doc_id) counts. Counts are summed per batch before they are
+    shuffled, and one row per bucket reaches the driver.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         whole, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
@@ -60,7 +59,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
                                           pa.array(good[seen])], ["bucket", "whole", "good"])
 
     marked = docs.select("doc_id", "text").join(
-        F.broadcast(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))), "doc_id", "left")
+        trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id", "left")
     rows = (marked.select("text", "trusted").mapInArrow(count, "bucket int, whole long, good long")
             .groupBy("bucket").agg(F.sum("whole").alias("whole"), F.sum("good").alias("good")).toPandas())
     ratios = np.zeros(BUCKETS, np.float32)
@@ -91,12 +90,12 @@ def counts(text: bytes) -> tuple[int, ...]:
 
 
 def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Return one row per row of ``docs`` (doc_id, text): counts, ``base_failed``, ``score``, ``kept``.
+    """Return one row per row of ``docs`` (doc_id, text): counts, ``score``, ``mark``, ``base_failed``, ``kept``.
 
     ``base_failed``: fewer than 50 words, or more than half of them repeated. ``kept``: not
     failed and a score of at least ``threshold``. A NULL text counts as empty. Without
     trusted documents every score is 0. Rows are judged by their text alone, so NULL or
-    repeated ids do no harm; other columns are ignored.
+    repeated ids do no harm; ``mark`` (see ``row_mark``) tells such rows apart. Other columns are ignored.
     """
     ratios = log_ratios(docs, trusted)
 
@@ -107,12 +106,12 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
             columns = list(zip(*found)) or [[]] * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in columns[:5]),
-                 pa.array(columns[5], pa.float64())],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score"])
+                 pa.array(columns[5], pa.float64()), batch.column("mark")],
+                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "mark"])
 
-    rated = docs.select("doc_id", "text").mapInArrow(
+    rated = docs.select("doc_id", "text", row_mark()).mapInArrow(
         rate, "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-              "n_repeat_words long, score double")
+              "n_repeat_words long, score double, mark long")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (rated.withColumn("base_failed", failed)
@@ -120,9 +119,8 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) ->
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:
-    """At most ``TRUSTED_DOCUMENTS`` ids of documents labelled good and not toxic, by hash order."""
-    return (labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS))
+    """The ids of all documents labelled good and not toxic."""
+    return labels.where("quality = 1 and toxic = 0 and doc_id is not null").select("doc_id").distinct()
 
 
 def quality_rules_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Intermediate tables in the shared folder of a run."""
+"""Intermediate tables in the shared folder of a run, and a name for every row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from casewise.session import run_folder
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     folder = run_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def row_mark() -> Column:
+    """A hash of a document's id and text, which names a row also where ids are missing or repeated."""
+    return F.xxhash64("doc_id", "text").alias("mark")
