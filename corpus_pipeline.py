@@ -9,23 +9,25 @@ from casewise.llm.decontamination import remove_contaminated
 from casewise.llm.near_duplicates import near_duplicates
 from casewise.llm.quality_rules import judge, trusted_documents
 from casewise.llm.source_mix import mix_whole_documents
-from casewise.llm.storage import stored
+from casewise.llm.storage import row_mark, stored
 from casewise.llm.token_files import token_files
 
 
-def _with_verdict(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``kept``, one per doc_id; rows without a doc_id go."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+def _without(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` does not reject; every row is judged for itself, with or without an id of its own."""
+    rejected = judged.where(~F.col("kept")).select("mark").distinct()
+    return docs.withColumn("mark", row_mark()).join(rejected, "mark", "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove documents that the quality rules reject."""
-    return _with_verdict(docs, judge(docs, trusted_documents(spark.read.parquet(f"{sf_dir}/labels.parquet"))).where("kept"))
+    trusted = trusted_documents(spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return _without(docs, judge(docs, trusted)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _with_verdict(docs, near_duplicates(docs).where("kept"))
+    """Keep one document of each group of near copies, and one of the rows that repeat its id and text."""
+    return _without(docs, near_duplicates(docs)).dropDuplicates(["mark"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
