@@ -119,6 +119,16 @@ def point_to_newest(spark: SparkSession, output_path: str, table: str) -> DataFr
     return spark.table(table)
 
 
+REPORT_ORDER = ["Province", "Date", "Confirmed"]
+
+
+def sorted_report(spark: SparkSession, national_path: str, global_path: str, fmt: str = "csv") -> DataFrame:
+    """The report as the daily job writes it, from both feeds with their columns checked."""
+    national = feeds.read_feed(spark, national_path, feeds.NATIONAL_SCHEMA, fmt)
+    world = feeds.read_feed(spark, global_path, feeds.GLOBAL_SCHEMA, fmt)
+    return build_report(national, world).orderBy(REPORT_ORDER)
+
+
 def reconcile_feeds(spark: SparkSession, national_path: str, global_path: str, output_path: str,
                     fmt: str = "csv", table: str | None = None) -> DataFrame:
     """The daily job: read both feeds, check their columns, write the sorted report as headerless CSV.
@@ -129,13 +139,10 @@ def reconcile_feeds(spark: SparkSession, national_path: str, global_path: str, o
     files follow one another in report order. With ``table``, that catalog table then shows the
     new report (:func:`point_to_newest`). Returns the sorted report as read back from its files.
     """
-    national = feeds.read_feed(spark, national_path, feeds.NATIONAL_SCHEMA, fmt)
-    world = feeds.read_feed(spark, global_path, feeds.GLOBAL_SCHEMA, fmt)
-    order = ["Province", "Date", "Confirmed"]
-    written = report_output(spark, output_path).publish(build_report(national, world).orderBy(order))
+    written = report_output(spark, output_path).publish(sorted_report(spark, national_path, global_path, fmt))
     if table:
         point_to_newest(spark, output_path, table)
-    return written.orderBy(order)
+    return written.orderBy(REPORT_ORDER)
 
 
 def reconcile_feeds_query(spark: SparkSession, folder: str) -> DataFrame:

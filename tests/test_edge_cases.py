@@ -313,13 +313,14 @@ def test_stream_gives_the_same_rows_as_batch(spark, tmp_root):
 
 def test_report_plan_has_one_sort_pushed_filters_and_no_python(spark):
     root = os.environ["TEST_DATA_DIR"] + "/sf0.01"
-    out = fresh("/tmp", "plan")
-    df = reconcile.reconcile_feeds(spark, f"{root}/region_reports.parquet", f"{root}/world_reports.parquet", out,
-                                   "parquet")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    paths = f"{root}/region_reports.parquet", f"{root}/world_reports.parquet"
+    plan = reconcile.sorted_report(spark, *paths, "parquet")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [") == 1 or "TakeOrderedAndProject" in plan
     assert "PushedFilters: [IsNotNull(country_region), EqualTo(country_region,Arvenia)" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+    # The job returns what it wrote; it does not join the feeds again.
+    returned = reconcile.reconcile_feeds(spark, *paths, fresh("/tmp", "plan"), "parquet")
+    assert "Join" not in returned._jdf.queryExecution().executedPlan().toString()
 
 
 def test_written_report_files_keep_the_sort_order(spark, tmp_root):
