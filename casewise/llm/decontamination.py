@@ -1,19 +1,22 @@
 """Finding benchmark passages in training documents.
 
-The benchmark's word windows are hashed once and joined with the hashed windows of every
-document; the words themselves confirm a hit. While the windows number at most
-``BROADCAST_WINDOWS`` they are broadcast as a hash table, and documents are scanned where
-they lie; beyond that the same join shuffles both sides.
+The benchmark's word windows are hashed once. Their hashes, folded to ``HASH_SLOTS`` values so
+that the set stays small however large the benchmark is, are broadcast and drop nearly all
+windows of the documents where these lie. The few that are left are joined with the
+benchmark's windows and compared word by word.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BROADCAST_WINDOWS = 200_000
+from casewise.llm.storage import stored
+
+#: At most this many numbers are broadcast, a few hundred MB in the worst case.
+HASH_SLOTS = 1 << 23
+#: Texts are scanned in blocks of this many words, so memory does not grow with all windows of a text.
+BLOCK_WORDS = 4096
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -24,10 +27,9 @@ def normalised_words(text: Column) -> Column:
 
 
 def _windows(words: Column, length: Column | int) -> Column:
-    """Every run of ``length`` consecutive words with the number of its first word."""
+    """Every run of ``length`` consecutive words."""
     starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
-    return F.transform(F.coalesce(starts, F.array().cast("array<int>")),
-                       lambda at: F.struct(at.alias("at"), F.slice(words, at, length).alias("window")))
+    return F.transform(starts, lambda at: F.slice(words, at, length))
 
 
 def _once(value: Column, use) -> Column:
@@ -36,21 +38,52 @@ def _once(value: Column, use) -> Column:
 
 
 def benchmark_windows(items: DataFrame, n: int) -> DataFrame:
-    """(hash, gram, length, items): each distinct window of ``n`` words with the items that hold it.
+    """(hash, gram, items): each distinct window of ``n`` words with the items that hold it.
 
     A shorter item is one window of its own length; an item without words has none.
     """
     words = normalised_words(F.col("text"))
     cut = items.select("item_id", F.explode(_once(words, lambda w: _windows(w, F.greatest(F.lit(1), F.least(
-        F.size(w), F.lit(n)))))).alias("found"))
-    return (cut.groupBy(F.col("found.window").alias("gram")).agg(F.collect_set("item_id").alias("items"))
-            .select(F.xxhash64("gram").alias("hash"), "gram", "items"))
+        F.size(w), F.lit(n)))))).alias("gram"))
+    return cut.groupBy("gram").agg(F.collect_set("item_id").alias("items")).select(
+        F.xxhash64("gram").alias("hash"), "gram", "items")
 
 
 def _key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("mark", F.xxhash64("text"))
 
 
+def _likely_windows(docs: DataFrame, grams: DataFrame, lengths: list[int]) -> DataFrame:
+    """(doc_id, mark, at, gram): the documents' windows whose folded hash is one of the benchmark's.
+
+    ``at`` is the number of the window's first word. Only hashes are computed for every
+    window; its words are put together once its hash is found.
+    """
+    def cut(words: Column) -> Column:
+        starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words), F.lit(BLOCK_WORDS)))
+        return F.transform(starts, lambda at: F.struct(
+            at.alias("start"), F.slice(words, at, BLOCK_WORDS + lengths[-1] - 1).alias("words")))
+
+    def hashed(length: int) -> Column:
+        last = F.least(F.lit(BLOCK_WORDS), F.size("words") - length + 1)
+        return F.transform(F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>")),
+                           lambda at: F.struct(at.alias("at"), F.lit(length).alias("length"),
+                                               F.xxhash64(F.slice("words", at, length)).alias("hash")))
+
+    slot = lambda value: F.pmod(value, F.lit(HASH_SLOTS)).alias("slot")
+    blocks = (docs.select("doc_id", "mark", F.explode(_once(normalised_words(F.col("text")), cut)).alias("block"))
+              .select("doc_id", "mark", "block.start", "block.words"))
+    # An outer explode keeps Spark from computing all hashes once more for a filter on empty arrays.
+    windows = (blocks.withColumn("hashes", F.flatten(F.array(*map(hashed, lengths))))
+               .select("doc_id", "mark", "start", "words", F.explode_outer("hashes").alias("found"))
+               .withColumn("slot", slot(F.col("found.hash"))))
+    # Never NULL, so that Spark needs no test of it before the join, where it would be put together for every window.
+    gram = F.slice("words", F.col("found.at"), F.col("found.length"))
+    return (windows.join(F.broadcast(grams.select(slot(F.col("hash"))).distinct()), "slot", "left_semi")
+            .select("doc_id", "mark", (F.col("start") + F.col("found.at") - 1).alias("at"), F.col("found.hash").alias("hash"),
+                    F.coalesce(gram, F.array().cast("array<string>")).alias("gram")))
+
+
 def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
     """Return (doc_id, mark, n_words, n_hit, n_items, items, contaminated) for every row of ``docs``.
 
@@ -60,22 +93,17 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFr
     names a row, so NULL and repeated ids are handled. NULL texts have no words; an item
     without an id still hits but is not listed. Other columns are ignored.
     """
-    docs, grams = _key(docs.select("doc_id", "text")), benchmark_windows(items, n).cache()
-    lengths = sorted(row[0] for row in grams.select(F.size("gram")).distinct().collect())
-    table = F.broadcast(grams) if grams.count() <= BROADCAST_WINDOWS else grams
-    hits = docs.select("doc_id", "mark").limit(0).select(
-        "doc_id", "mark", F.lit(0).alias("at"), F.lit(0).alias("length"), F.array(F.lit(0).cast(
-            items.schema["item_id"].dataType)).alias("items"))
-    if lengths:
-        every = _once(normalised_words(F.col("text")), lambda w: reduce(F.concat, [_windows(w, k) for k in lengths]))
-        scanned = (docs.select("doc_id", "mark", F.explode(every).alias("found"))
-                   .select("doc_id", "mark", "found.at", "found.window", F.xxhash64("found.window").alias("hash")))
-        hits = (scanned.join(table, "hash").where("window = gram")
-                .select("doc_id", "mark", "at", F.size("gram").alias("length"), "items"))
-    covered = F.flatten(F.transform("spans", lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1)))
-    by_doc = (hits.groupBy(F.col("doc_id").alias("hit_id"), F.col("mark").alias("hit_mark"))
-              .agg(F.collect_set(F.struct("at", "length")).alias("spans"), F.collect_set("items").alias("lists"))
-              .select("hit_id", "hit_mark", F.size(F.array_distinct(covered)).alias("n_hit"),
+    docs, grams = _key(docs.select("doc_id", "text")), stored(benchmark_windows(items, n), "windows")
+    lengths = sorted(row[0] for row in grams.select(F.size("gram")).distinct().collect()) or [n]
+    hits = (_likely_windows(docs, grams, lengths).join(grams, ["hash", "gram"])
+            .select("doc_id", "mark", "at", (F.col("at") + F.size("gram")).alias("end"), "items")
+            .dropDuplicates(["doc_id", "mark", "at", "end"]))
+    # Windows overlap: each adds the words beyond the furthest end before it.
+    earlier = Window.partitionBy("doc_id", "mark").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(F.lit(0), F.col("end") - F.greatest("at", F.max("end").over(earlier)))
+    by_doc = (hits.withColumn("added", added).groupBy(F.col("doc_id").alias("hit_id"), F.col("mark").alias("hit_mark"))
+              .agg(F.sum("added").alias("n_hit"), F.collect_set("items").alias("lists"))
+              .select("hit_id", "hit_mark", "n_hit",
                       F.array_sort(F.array_distinct(F.flatten("lists")).cast("array<string>")).alias("items")))
     words = F.regexp_count("text", F.lit("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"))
     hit = F.coalesce("n_hit", F.lit(0)).cast("long")

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from casewise.llm import decontamination
 from casewise.llm.co_training import classify
 from casewise.llm.components import components
 from casewise.llm.decontamination import find_contamination, remove_contaminated
@@ -135,6 +136,25 @@ def test_contamination(spark, docs):
     assert clean.columns == docs.columns and clean.count() == sum(not r.contaminated for r in found.values())
 
 
+def test_contamination_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 16)
+    # With few slots nearly every window passes the first sieve, so the words have to tell.
+    monkeypatch.setattr(decontamination, "HASH_SLOTS", 8)
+    rng = random.Random(11)
+    table = [(i, " ".join(f"v{rng.randrange(40)}" for _ in range(rng.randrange(0, 90)))) for i in range(60)]
+    items = [(1, " ".join(table[3][1].split()[10:40])), (2, "v1 v2"), (3, " ".join(table[7][1].split()[:12])), (4, "v3")]
+    found = find_contamination(spark.createDataFrame(table, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string"), n=6).collect()
+    for row in found:
+        text, hit = dict(table)[row.doc_id].split(), set()
+        for _, item in items:
+            item = item.split()
+            k = min(6, len(item))
+            grams = {tuple(item[p:p + k]) for p in range(len(item) - k + 1)} if item else set()
+            hit.update(q for p in range(len(text) - k + 1) if tuple(text[p:p + k]) in grams for q in range(p, p + k))
+        assert (row.n_words, row.n_hit) == (len(text), len(hit)), row.doc_id
+
+
 def test_source_mix(docs):
     sizes = {i: (len(words(t)), s) for i, t, _, s, *_ in rows()}
     found = mixed_words(docs, block_words=64).collect()
