@@ -130,7 +130,9 @@ def block_slots(targets: DataFrame, block_words: int, shards: int, seed: int) ->
                        words.alias("words"), (F.floor(words / size) * blocks + last_lap).cast("long").alias("slots")))
     dealt = counted.mapInPandas(deal, "stream string, key long, source_size long, words long, shard int, "
                                       "first long, count long")
-    return dealt.repartition("stream", "shard").mapInPandas(
+    # Without a number of its own, adaptive execution would merge this short list into one task.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dealt.repartition(tasks, "stream", "shard").mapInPandas(
         place, "stream string, block long, lap long, shard int, slot long, take long")
 
 
