@@ -1,13 +1,19 @@
-"""How outbreaks run: countries compared from a common starting count, and each region's waves."""
+"""How outbreaks run and how soon their figures can be trusted.
+
+Countries compared from a common starting count, each region's waves, and the delay of uploaded counts.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casewise.functions.dates import any_day, sql_any_day
+from casewise.functions.dates import any_day, sql_any_day, sql_day_first, strict_day
+from casewise.functions.numbers import whole_number
 from casewise.plans.curated import CURATE_DAILY_CASES_SQL, WEEKLY_TREND_SQL, curated
+from casewise.plans.items import LINE_ORDER, UPLOAD_LINES_SQL
 from casewise.sources import feeds
+from casewise.sources.uploads import split_upload_files
 
 #: Countries are counted from the day they reach so many confirmed cases.
 OUTBREAK_CASES = 100
@@ -15,6 +21,8 @@ OUTBREAK_CASES = 100
 HIGH_PART = 5
 #: High days further apart than this belong to different waves.
 WAVE_GAP_DAYS = 14
+#: Uploaded counts are followed for so many days.
+FOLLOWED_DAYS = 14
 
 
 def compare_country_outbreaks(world: DataFrame, least: int = OUTBREAK_CASES) -> DataFrame:
@@ -58,6 +66,31 @@ def find_waves(curated: DataFrame, part: int = HIGH_PART, gap: int = WAVE_GAP_DA
                  (F.max_by("so_far", "day") - F.min_by(F.col("so_far") - F.col("today"), "day")).alias("cases")))
 
 
+def measure_reporting_delay(files: DataFrame, ages: int = FOLLOWED_DAYS) -> DataFrame:
+    """Per region and age from 1 to ``ages`` days, how much of its final daily counts the uploads had brought by then.
+
+    A count's value at an age is that of its newest line among files that arrived, by UTC days, at most that long after
+    the day it is for. ``reported`` is how many of the region's counts have one and ``known`` their sum;
+    ``completeness`` is its share of ``final_total``, NULL unless that is positive. Lines without a region, a day or a whole number take no part.
+    """
+    counts = (split_upload_files(files)[0].withColumns({"day": strict_day("date"), "count": whole_number("numtoday")})
+              .where("prname is not null and day is not null and count is not null"))
+    delay = F.floor(F.unix_seconds("arrived_at") / 86400) - F.unix_date("day")
+    # Early lines count from the first age on, and late ones only for the final value.
+    age = F.greatest(F.lit(1), F.least(F.lit(ages + 1), delay)).cast("int")
+    newest = counts.groupBy("prname", "day", age.alias("since")).agg(F.max_by("count", F.struct(*LINE_ORDER)).alias("count"))
+    figure = Window.partitionBy("prname", "day").orderBy("since")
+    changes = newest.select("prname", "since", (F.row_number().over(figure) == 1).alias("first"),
+                            (F.col("count") - F.lag("count", 1, 0).over(figure)).alias("change"))
+    by_age = F.array(*(F.struct(F.lit(a).alias("age"), F.count_if(F.col("first") & (F.col("since") <= a)).alias("reported"),
+                                F.coalesce(F.sum(F.when(F.col("since") <= a, F.col("change"))), F.lit(0)).alias("known"))
+                       for a in range(1, ages + 1)))
+    totals = changes.groupBy("prname").agg(by_age.alias("ages"), F.sum("change").alias("final_total"))
+    return (totals.select("prname", "final_total", F.inline("ages"))
+            .select("prname", "age", "reported", "known", "final_total",
+                    F.when(F.col("final_total") > 0, F.col("known") / F.col("final_total")).alias("completeness")))
+
+
 def compare_country_outbreaks_query(spark: SparkSession, folder: str) -> DataFrame:
     return compare_country_outbreaks(feeds.world(spark, folder))
 
@@ -66,6 +99,10 @@ def find_waves_query(spark: SparkSession, folder: str) -> DataFrame:
     return find_waves(curated(spark, folder))
 
 
+def measure_reporting_delay_query(spark: SparkSession, folder: str) -> DataFrame:
+    return measure_reporting_delay(feeds.table(spark, folder, "upload_files"))
+
+
 # Reference statements (DuckDB, over the stored tables as views).
 
 COMPARE_COUNTRY_OUTBREAKS_SQL = f"""
@@ -93,3 +130,22 @@ SELECT w.Province, w.wave, w.first_day, w.last_day,
        (SELECT CAST(sum(NumberToday) AS BIGINT) FROM rows_by_day r
         WHERE r.Province = w.Province AND r.day BETWEEN w.first_day AND w.last_day) AS cases
 FROM waves w"""
+
+
+MEASURE_REPORTING_DELAY_SQL = f"""
+WITH lines AS (
+  SELECT parts[2] AS prname, {sql_day_first('parts[3]')} AS day, TRY_CAST(parts[8] AS BIGINT) AS value, arrived_at, path, line_no,
+         CAST(floor(epoch(arrived_at) / 86400) AS BIGINT) AS arrival
+  FROM ({UPLOAD_LINES_SQL}) u WHERE status = 'accepted' AND parts[2] <> '' AND regexp_full_match(parts[8], '-?[0-9]+')),
+usable AS (SELECT * FROM lines WHERE day IS NOT NULL AND value IS NOT NULL),
+ages AS (SELECT CAST(range AS INTEGER) AS age FROM range(1, {FOLLOWED_DAYS + 1})),
+final AS (SELECT prname, sum(value) AS final_total FROM (
+            SELECT *, row_number() OVER (PARTITION BY prname, day ORDER BY arrived_at DESC, path DESC, line_no DESC) AS rn FROM usable)
+          WHERE rn = 1 GROUP BY prname),
+known AS (SELECT prname, age, count(*) AS reported, sum(value) AS known FROM (
+            SELECT *, row_number() OVER (PARTITION BY prname, day, age ORDER BY arrived_at DESC, path DESC, line_no DESC) AS rn
+            FROM usable JOIN ages ON arrival - (day - DATE '1970-01-01') <= age)
+          WHERE rn = 1 GROUP BY prname, age)
+SELECT f.prname, a.age, coalesce(k.reported, 0) AS reported, CAST(coalesce(k.known, 0) AS BIGINT) AS known,
+       CAST(f.final_total AS BIGINT) AS final_total, CASE WHEN f.final_total > 0 THEN coalesce(k.known, 0) / f.final_total END AS completeness
+FROM final f CROSS JOIN ages a LEFT JOIN known k ON k.prname = f.prname AND k.age = a.age"""
