@@ -13,6 +13,7 @@ before it; then the blocks.
 
 from __future__ import annotations
 
+import json
 import os
 import posixpath
 import struct
@@ -24,11 +25,12 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from casewise.llm.storage import stored
 from casewise.llm.words import texts
@@ -38,78 +40,98 @@ MAGIC = b"WVMTRX01"
 HEADER = struct.Struct("<8sQQII")
 BLOCK_BITS = 1 << 16
 SHARD_BYTES = 24 << 20
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 500_000
 READ_TASKS = 10_000
-GROUP_BYTES = 1 << 20
-_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+GROUP_BYTES = 16 << 20
+_SPACE, _ALNUM, _MARK = 1, 2, 4
+# An apostrophe may open a word's ending ("'s"), and "|" stands within special tokens: they part nothing.
+_KIND = np.array([_SPACE if chr(c) in " \t\n\v\f\r" else _ALNUM if c < 128 and chr(c).isalnum()
+                  else _MARK if 32 < c < 127 and chr(c) not in "'|" else 0 for c in range(256)], np.uint8)
+# Letters that neither lower-casing nor composing changes.
+_SMALL_LETTERS = "^[a-zß-öø-ÿα-ώа-џ]+$"
+
+
+def split_words(found: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in one array, and where each text's words begin in it.
+
+    White space parts words, and so does a change between ASCII letters or digits and ASCII marks.
+    """
+    # Special tokens are spelled with "<|" and are found before letters are lower-cased.
+    lowered = [t if b"<|" in t else t.lower() for t in found]
+    data = np.frombuffer(b" ".join(lowered), np.uint8)
+    kind = _KIND[data]
+    inside = kind != _SPACE
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | (kind[1:] | kind[:-1] == _ALNUM | _MARK)
+    texts_at = np.cumsum([0, *(len(t) + 1 for t in lowered)])
+    first_words = np.searchsorted(np.flatnonzero(begins), texts_at)
+    letters = data[inside]
+    offsets = np.append(np.flatnonzero(begins[inside]), len(letters))
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(letters)), first_words
+
+
+def id_lists(ids: list[np.ndarray], lengths: np.ndarray) -> pa.Array:
+    """One list of ids per word from all ids in a row."""
+    return pa.LargeListArray.from_arrays(np.append(0, np.cumsum(lengths, dtype=np.int64)),
+                                         np.concatenate([np.empty(0, np.uint32), *ids]))
 
 
 class WordEncoder:
-    """Encodes texts with a lower-casing tokenizer that never joins characters across white space.
+    """Encodes texts with a lower-casing byte-level tokenizer that joins neither characters across white
+    space nor letters or digits with marks, and that takes a word of small letters as it is.
 
-    Words are then encoded once and looked up after that. Two generations of them are kept,
-    so common words stay when rare ones make room.
+    Each distinct word of a group of texts is then encoded once, and not at all if it is still
+    known from the texts before. Common words stay known when rare ones make room.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        # Words of small letters need no normalising and no search for word limits: half the time goes into these.
+        self._letters = Tokenizer.from_str(json.dumps(json.loads(definition) | {
+            "normalizer": None, "added_tokens": []}))
+        self._letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self._known: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-
-    def _encode_letters(self, words: list[bytes]) -> list[bytes]:
-        """The ids of words made of letters, encoded as one text and parted at word ends."""
-        found = self._tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
-        ids = np.array(found[0].ids, np.uint32)
-        ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        data = ids.tobytes()
-        return [data[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
-
-    def _encode_each(self, words: list[bytes]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(f.ids, np.uint32).tobytes() for f in found]
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Add words; one of letters and closing ASCII marks is put together from the two."""
-        known, older = self._known, self._older
-        new = words.difference(older)
-        known.update((word, older[word]) for word in words - new)
-        letters = {word for word in new if word.isalpha()}
-        others, marked = set(), {}
-        for word in new - letters:
-            core = word.rstrip(_MARKS)
-            if core and core.decode().lower().isalpha():
-                marked[word] = core
-            else:
-                others.add(word)
-        letters = list(letters.union(marked.values()).difference(known))
-        for start in range(0, len(letters), 4096):
-            part = letters[start:start + 4096]
-            known.update(zip(part, self._encode_letters(part)))
-        marked = {word: core for word, core in marked.items() if len(core) < len(word)}
-        others = list(others.union(word[len(core):] for word, core in marked.items()).difference(known))
-        if others:
-            known.update(zip(others, self._encode_each(others)))
-        known.update((word, known[core] + known[word[len(core):]]) for word, core in marked.items())
+        self._words, self._ids = pa.array([], pa.large_string()), id_lists([], np.empty(0, np.int64))
+
+    def _encode_letters(self, words: list[str]) -> pa.Array:
+        """The ids of words of small letters, encoded as a few texts and parted at word ends."""
+        ids = [np.array(self._letters.encode_batch_fast([" ".join(words[at:at + 512])], add_special_tokens=False)[0].ids,
+                        np.uint32) for at in range(0, len(words), 512)]
+        ends = np.flatnonzero(self._ends_word[np.concatenate(ids)]) if ids else np.empty(0, np.int64)
+        return id_lists(ids, np.diff(ends, prepend=-1))
+
+    def _encode_each(self, words: list[str]) -> pa.Array:
+        ids = [np.array(f.ids, np.uint32) for f in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return id_lists(ids, np.array([len(i) for i in ids], np.int64))
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words."""
+        at = pc.index_in(words, value_set=self._words)
+        new = words.filter(pc.is_null(at))
+        simple = pc.match_substring_regex(new, _SMALL_LETTERS)
+        letters, others = new.filter(simple), new.filter(pc.invert(simple))
+        known = pa.concat_arrays([self._words, letters, others])
+        ids = pa.concat_arrays([self._ids, self._encode_letters(letters.to_pylist()), self._encode_each(others.to_pylist())])
+        found = ids.take(pc.index_in(words, value_set=known))
+        self._words, self._ids = (known, ids) if len(known) <= KNOWN_WORDS else (words, found)
+        return found
 
     def encode(self, found: list[bytes]) -> Iterator[np.ndarray]:
-        """The ids of every text. New words of about a megabyte of texts are encoded together."""
+        """The ids of every text, worked out for groups of about ``GROUP_BYTES``."""
         start = size = 0
         for end, text in enumerate(found, 1):
             size += len(text)
             if size < GROUP_BYTES and end < len(found):
                 continue
-            if len(self._known) > KNOWN_WORDS:
-                self._known, self._older = {}, self._known
-            # Special tokens are spelled with "<|" and are found before letters are lower-cased.
-            words = [(t if b"<|" in t else t.lower()).split() for t in found[start:end]]
-            self._learn(set().union(*words).difference(self._known))
-            for each in words:
-                yield np.frombuffer(b"".join(map(self._known.__getitem__, each)), np.uint32)
+            words, first_words = split_words(found[start:end])
+            coded = words.dictionary_encode()
+            ids = self._look_up(coded.dictionary).take(coded.indices)
+            limits, values = ids.offsets.to_numpy()[first_words], ids.values.to_numpy()
+            for low, high in zip(limits[:-1].tolist(), limits[1:].tolist()):
+                yield values[low:high]
             start, size = end, 0
 
 
@@ -136,16 +158,18 @@ def pack(doc_ids: np.ndarray, counts: np.ndarray, tokens: np.ndarray) -> bytes:
     ones_before, lengths, blocks = [], [], []
     press = zstandard.ZstdCompressor(level=1)
     for plane in reversed(range(planes)):
-        bits = (tokens & tokens.dtype.type(1 << plane)) != 0
-        ones = 0
-        for start in range(0, len(bits), BLOCK_BITS):
-            part = bits[start:start + BLOCK_BITS]
-            blocks.append(press.compress(np.packbits(part).tobytes()))
+        ones, parted = 0, ([tokens[:0]], [])
+        for start in range(0, len(tokens), BLOCK_BITS):
+            part = tokens[start:start + BLOCK_BITS]
+            bits = (part & part.dtype.type(1 << plane)) != 0
+            blocks.append(press.compress(np.packbits(bits).tobytes()))
             lengths.append(len(blocks[-1]))
             ones_before.append(ones)
-            ones += int(np.count_nonzero(part))
-        # Taking random bits by position is several times as fast as by mask.
-        tokens = np.concatenate([tokens[np.flatnonzero(~bits)], tokens[np.flatnonzero(bits)]])
+            # Taking random bits by position is several times as fast as by mask.
+            parted[0].append(part[np.flatnonzero(~bits)])
+            parted[1].append(part[np.flatnonzero(bits)])
+            ones += len(parted[1][-1])
+        tokens = np.concatenate(parted[0] + parted[1])
     ids = np.asarray(doc_ids, "<i8").tobytes() + np.asarray(counts, "<u8").tobytes()
     return b"".join([HEADER.pack(MAGIC, len(doc_ids), int(np.sum(counts, dtype=np.int64)), planes, BLOCK_BITS), ids,
                      np.asarray(lengths, "<u4").tobytes(), np.asarray(ones_before, "<u8").tobytes(), *blocks])
@@ -233,11 +257,14 @@ class TokenFile:
         """Every token id in order, plane by plane from the last."""
         values = np.zeros(self.tokens, np.uint16 if self.planes <= 16 else np.uint32)
         for plane in reversed(range(self.planes)):
-            parts = [self._read_block(plane, n) for n in range(self._per_plane)]
-            bits = np.concatenate(parts).view(bool) if parts else np.empty(0, bool)
-            above = np.empty_like(values)
-            above[np.flatnonzero(~bits)] = values[:self._zeros[plane]]
-            above[np.flatnonzero(bits)] = values[self._zeros[plane]:] | values.dtype.type(1 << (self.planes - 1 - plane))
+            above, zeros, ones = np.empty_like(values), 0, self._zeros[plane]
+            for number in range(self._per_plane):
+                bits = self._read_block(plane, number).view(bool)
+                part = above[number * self._bits:(number + 1) * self._bits]
+                unset, is_set = np.flatnonzero(~bits), np.flatnonzero(bits)
+                part[unset] = values[zeros:zeros + len(unset)]
+                part[is_set] = values[ones:ones + len(is_set)] | values.dtype.type(1 << (self.planes - 1 - plane))
+                zeros, ones = zeros + len(unset), ones + len(is_set)
             values = above
         return values
 

@@ -21,7 +21,8 @@ from casewise.llm.near_duplicates import near_duplicates
 from casewise.llm.quality_rules import counts, judge
 from casewise.llm.repeated_passages import remove_repeated_passages
 from casewise.llm.source_mix import mix_documents, mixed_words, permuted
-from casewise.llm.token_files import TokenFile, WordEncoder, pack, token_files, tokenizer_definition, write_token_files
+from casewise.llm.token_files import (TokenFile, WordEncoder, pack, split_words, token_files, tokenizer_definition,
+                                      write_token_files)
 from casewise.llm.token_totals import TokenTotals, maintain_totals
 from casewise.llm.tool_calls import link_tool_calls
 
@@ -227,6 +228,19 @@ def test_encoder_equals_the_tokenizer():
         assert [each.tolist() for each in encoder.encode([text.encode()])] == [expected], text
 
 
+def test_words_are_parted_from_marks():
+    words, first_words = split_words([b"Tea, (tea)\tit's", b"", b" tea!<|endoftext|>tea "])
+    assert words.to_pylist() == ["tea", ",", "(", "tea", ")", "it's", "tea", "!<|endoftext|>", "tea"]
+    assert first_words.tolist() == [0, 6, 6, 9]
+
+
+def test_small_letters_are_encoded_as_they_are():
+    letters = [chr(c) for c in range(ord("a"), 0x460) if chr(c).isalpha()]
+    text = " ".join(a + b for a in letters for b in "aéωй" + a)
+    expected = Tokenizer.from_str(tokenizer_definition()).encode(text, add_special_tokens=False).ids
+    assert next(WordEncoder(tokenizer_definition()).encode([text.encode()])).tolist() == expected
+
+
 def test_token_files(docs):
     plain, start = Tokenizer.from_str(tokenizer_definition()), 0
     found = {r.doc_id: r for r in token_files(docs).collect()}
