@@ -19,6 +19,7 @@ from casewise.llm.storage import row_mark
 from casewise.llm.words import ngram_hashes, texts, word_hashes
 
 BUCKETS = 1 << 16
+ID_SLOTS = 1 << 26
 PRIOR = 4096
 THRESHOLD = -0.7
 MIN_WORDS = 50
@@ -39,33 +40,57 @@ def buckets(text: bytes) -> np.ndarray:
     return total >> np.uint32(16)
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """Per bucket, the log of its probability in trusted documents over that in all ``docs``.
+def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids`` (doc_id), and a few others.
 
-    The trusted counts are smoothed with ``PRIOR`` n-grams dealt out as in all documents.
-    Every document of ``trusted`` (doc_id) counts. Counts are summed per batch before they are
-    shuffled, and one row per bucket reaches the driver.
+    Ids are hashed to ``ID_SLOTS`` bits, so what is broadcast stays at a few MB however many
+    there are. An exact join afterwards then shuffles few texts that it does not keep.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    sets = (ids.groupBy(F.bitmap_bucket_number(slot).alias("part"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    return (docs.withColumn("part", F.bitmap_bucket_number(slot)).join(F.broadcast(sets), "part")
+            .where(F.getbit(byte, (at % 8).cast("int")) == 1).select(docs.columns))
+
+
+def bucket_counts(docs: DataFrame, name: str) -> np.ndarray:
+    """How many n-grams of all texts of ``docs`` fall into each bucket; ``name`` is the count's column in the plan.
+
+    Counts are summed per task before they are shuffled, and one row per bucket reaches the driver.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole, good = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        found = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for text, is_trusted in zip(texts(batch), batch.column("trusted").to_pylist()):
-                at = buckets(text)
-                np.add.at(whole, at, 1)
-                if is_trusted:
-                    np.add.at(good, at, 1)
-        seen = np.flatnonzero(whole)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(whole[seen]),
-                                          pa.array(good[seen])], ["bucket", "whole", "good"])
+            for text in texts(batch):
+                np.add.at(found, buckets(text), 1)
+        seen = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(found[seen])], ["bucket", name])
 
-    marked = docs.select("doc_id", "text").join(
-        trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True)), "doc_id", "left")
-    rows = (marked.select("text", "trusted").mapInArrow(count, "bucket int, whole long, good long")
-            .groupBy("bucket").agg(F.sum("whole").alias("whole"), F.sum("good").alias("good")).toPandas())
+    rows = (docs.select("text").mapInArrow(count, f"bucket int, {name} long")
+            .groupBy("bucket").agg(F.sum(name).alias(name)).toPandas())
+    total = np.zeros(BUCKETS, np.int64)
+    total[rows.bucket] = rows[name]
+    return total
+
+
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
+    """Per bucket, the log of its probability in trusted documents over that in all ``docs``.
+
+    The trusted counts are smoothed with ``PRIOR`` n-grams dealt out as in all documents.
+    Every document of ``trusted`` (doc_id) counts. Only texts that are likely trusted are
+    shuffled, and the join holds the ids in memory, so it sorts and spills no texts.
+    """
+    docs, ids = docs.select("doc_id", "text"), trusted.select("doc_id").where("doc_id is not null").distinct()
+    # An inner join: Spark would move a semi join ahead of the other one and shuffle all texts.
+    good = bucket_counts(likely_rows(docs, ids).join(ids.hint("shuffle_hash"), "doc_id"), "good")
     ratios = np.zeros(BUCKETS, np.float32)
-    if rows.good.sum():
-        share = rows.whole / rows.whole.sum()
-        ratios[rows.bucket] = np.log((rows.good + PRIOR * share) / (rows.good.sum() + PRIOR) / share)
+    if good.sum():
+        whole = bucket_counts(docs, "whole")
+        seen = np.flatnonzero(whole)
+        share = whole[seen] / whole.sum()
+        ratios[seen] = np.log((good[seen] + PRIOR * share) / (good.sum() + PRIOR) / share)
     return ratios
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from casewise.llm.near_duplicates import most_shared, near_duplicates, sketch
-from casewise.llm.quality_rules import judge, trusted_documents
+from casewise.llm.quality_rules import bucket_counts, judge, likely_rows, log_ratios, trusted_documents
 
 
 def test_bound_is_never_too_low_and_mostly_close():
@@ -47,3 +47,20 @@ def test_pipeline_judges_rows_without_an_id_of_their_own(spark):
 def test_every_good_document_is_trusted(spark):
     labels = spark.range(25_000).selectExpr("id AS doc_id", "1 AS quality", "IF(id % 100 = 0, 1, 0) AS toxic")
     assert trusted_documents(labels.unionByName(labels)).count() == 24_750
+
+
+def test_few_untrusted_texts_are_shuffled(spark):
+    docs = spark.range(20_000).selectExpr("if(id % 100 = 7, null, id) AS doc_id", "concat('text ', id) AS text")
+    ids = spark.createDataFrame([(i,) for i in [*range(0, 20_000, 50), 0, None]], "doc_id long")
+    likely = {r.doc_id for r in likely_rows(docs, ids).collect()}
+    assert set(range(0, 20_000, 50)) <= likely and len(likely) < 420
+
+
+def test_texts_are_sifted_before_the_exact_join(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr("casewise.llm.quality_rules.bucket_counts", lambda df, name: counted.append(df) or bucket_counts(df, name))
+    docs = spark.createDataFrame([(1, "aaaa"), (1, "aaaab"), (2, "bbbb"), (None, "cccc")], "doc_id long, text string")
+    ratios = log_ratios(docs, spark.createDataFrame([(1,), (1,), (None,), (9,)], "doc_id long"))
+    assert sorted(r.text for r in counted[0].collect()) == ["aaaa", "aaaab"] and ratios.max() > 0 > ratios.min()
+    plan = counted[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("ShuffledHashJoin") < plan.index("BroadcastHashJoin") and "SortMergeJoin" not in plan
