@@ -292,6 +292,9 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_token:
         if not counts:
             return
         ids, tokens = np.concatenate(ids), np.concatenate(tokens)
+        # Arrow keeps the memory of the texts' words for later use, and a Python worker outlives its task.
+        del batch, found
+        pa.default_memory_pool().release_unused()
         system, base = pafs.FileSystem.from_uri(folder)
         path = posixpath.join(base, f"tokens-{uuid.uuid4().hex}.wm")
         with system.open_output_stream(path) as out:
@@ -301,9 +304,10 @@ def write_token_files(docs: DataFrame, folder: str, definition: str, end_token:
 
     system, base = pafs.FileSystem.from_uri(folder)
     system.create_dir(base)
-    files = (named.repartitionByRange(total // SHARD_BYTES + 1, "doc_id").sortWithinPartitions("doc_id", "text")
+    shards = total // SHARD_BYTES + 1
+    files = (named.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
              .mapInArrow(save, "first_doc long, name string, n_tokens long"))
-    return stored(files, "token-files")
+    return stored(files, "token-files", shards)
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ from casewise.llm.token_files import (TokenFile, WordEncoder, pack, split_words,
                                       write_token_files)
 from casewise.llm.token_totals import TokenTotals, maintain_totals
 from casewise.llm.tool_calls import link_tool_calls
+from casewise.session import run_folder, setting
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size int, items string"
 COMMON = "the of and to in is that for on with as by at from".split()
@@ -92,6 +93,16 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(61)} | {100: 100, 101: 100}
 
 
+def test_small_tables_are_gathered_into_few_files(spark, docs):
+    with setting(spark, "spark.sql.shuffle.partitions", 40), setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        stars = components(spark.range(1, 2000).selectExpr("id div 4 * 4 a", "id b").repartition(40))
+        assert len(stars.inputFiles()) == 1
+        links = near_duplicates(docs)
+        assert sum("/labels-" in name for name in links.inputFiles()) == 1
+        files = write_token_files(docs, run_folder(spark, "tokens"), tokenizer_definition(), 1)
+        assert len(files.inputFiles()) == 1
+
+
 def test_repeated_passages(docs):
     seen, expected = set(), {}
     for i, text, *_ in rows():
