@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from casewise.llm import decontamination
+from casewise.llm import near_duplicates as near_duplicates_module
 from casewise.llm.co_training import classify
 from casewise.llm.components import components
 from casewise.llm.decontamination import find_contamination, remove_contaminated
@@ -87,6 +88,29 @@ def test_near_duplicates_in_a_crowded_region(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i % 299 for i in range(300)}
 
 
+def test_only_texts_that_pairs_name_are_shuffled(spark, monkeypatch):
+    wanted = spark.range(0, 90, 3)
+    monkeypatch.setattr(near_duplicates_module, "SIEVE_BITS", 1 << 12)
+    table = spark.range(1000).selectExpr("id", "if(id % 50 = 7, null, id) key").unionByName(spark.sql("select 0L id, 0L key"))
+    passed = near_duplicates_module._sieved(table, "key", wanted)
+    rest = near_duplicates_module._sieved(table, "key", wanted, "left_anti")
+    keys = [r.key for r in passed.collect()]
+    assert {k for k in range(0, 90, 3) if k % 50 != 7} <= set(keys) and keys.count(0) == 2 and len(keys) < 80
+    assert sorted(map(str, passed.unionByName(rest).collect())) == sorted(map(str, table.collect()))
+    texts = spark.range(1000).selectExpr("id doc_id", "concat('word ', id) text")
+    plan = near_duplicates_module._item_sets(texts, wanted, 3)._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[plan.index("SortMergeJoin"):]
+    assert 0 < shuffled.index("Exchange hashpartitioning(doc_id") < shuffled.index("BroadcastHashJoin")
+
+
+def test_distinct_sets(spark):
+    table = [(5, "a"), (3, "a"), (3, "b"), (None, "c"), (4, None), (8, "d"), (8, "e"), (9, "b"), (9, "b")]
+    signed = spark.createDataFrame([(i, k, 1, k, k, k) for i, k in table],
+                                   "doc_id long, set_key string, n_shingles long, signature string, firsts string, sketch string")
+    found = near_duplicates_module._distinct_sets(signed).select("set_key", "id", "sketch").collect()
+    assert sorted(map(tuple, found)) == [("a", 3, "a"), ("b", 3, "b"), ("d", 8, "d"), ("e", 8, "e")]
+
+
 def test_components_of_a_long_chain(spark):
     pairs = [(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)]
     found = {r.id: r.component for r in components(spark.createDataFrame(pairs, "a long, b long").repartition(6)).collect()}
