op2_decontamination: scan each text once, with compiled hashing

Symptom: Searching documents for benchmark passages took 439 CPU seconds per GB.
Evidence: Two thirds of the time went into hashing word windows inside transform(), which Spark interprets element by element. Another third went into a second pass over all texts that only counted words.
Fix: Words are exploded to rows, so that Spark compiles the hashing, and the same pass keeps each document's word count. The small result is stored and used for both.
Effect: at 0.6 GB of input CPU 828 -> 399 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.64 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 6985 -> 1983 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.33 GB, longest task 81 -> 47 s, peak JVM execution memory of a task 70 -> 76 MB; with hot keys, at 0.6 GB of input CPU 399 -> 244 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.20 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -53,35 +53,31 @@ def _key(docs: DataFrame) -> DataFrame:
     return docs.withColumn("mark", F.xxhash64("text"))
 
 
-def _likely_windows(docs: DataFrame, grams: DataFrame, lengths: list[int]) -> DataFrame:
-    """(doc_id, mark, at, gram): the documents' windows whose folded hash is one of the benchmark's.
+def _scanned(docs: DataFrame, grams: DataFrame, lengths: list[int]) -> DataFrame:
+    """(doc_id, mark, n_words, first, likely, at, hash, gram): all that is needed of the documents' texts, in one pass.
 
-    ``at`` is the number of the window's first word. Only hashes are computed for every
-    window; its words are put together once its hash is found.
+    There is a row with ``first`` for every document, and one with ``likely`` for every window
+    whose folded hash is one of the benchmark's; ``at`` is the number of the window's first word.
     """
     def cut(words: Column) -> Column:
-        starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words), F.lit(BLOCK_WORDS)))
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words)), F.lit(BLOCK_WORDS))
         return F.transform(starts, lambda at: F.struct(
-            at.alias("start"), F.slice(words, at, BLOCK_WORDS + lengths[-1] - 1).alias("words")))
-
-    def hashed(length: int) -> Column:
-        last = F.least(F.lit(BLOCK_WORDS), F.size("words") - length + 1)
-        return F.transform(F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>")),
-                           lambda at: F.struct(at.alias("at"), F.lit(length).alias("length"),
-                                               F.xxhash64(F.slice("words", at, length)).alias("hash")))
+            at.alias("start"), F.size(words).alias("n_words"), F.slice(words, at, BLOCK_WORDS + lengths[-1] - 1).alias("words")))
 
     slot = lambda value: F.pmod(value, F.lit(HASH_SLOTS)).alias("slot")
     blocks = (docs.select("doc_id", "mark", F.explode(_once(normalised_words(F.col("text")), cut)).alias("block"))
-              .select("doc_id", "mark", "block.start", "block.words"))
-    # An outer explode keeps Spark from computing all hashes once more for a filter on empty arrays.
-    windows = (blocks.withColumn("hashes", F.flatten(F.array(*map(hashed, lengths))))
-               .select("doc_id", "mark", "start", "words", F.explode_outer("hashes").alias("found"))
-               .withColumn("slot", slot(F.col("found.hash"))))
-    # Never NULL, so that Spark needs no test of it before the join, where it would be put together for every window.
-    gram = F.slice("words", F.col("found.at"), F.col("found.length"))
-    return (windows.join(F.broadcast(grams.select(slot(F.col("hash"))).distinct()), "slot", "left_semi")
-            .select("doc_id", "mark", (F.col("start") + F.col("found.at") - 1).alias("at"), F.col("found.hash").alias("hash"),
-                    F.coalesce(gram, F.array().cast("array<string>")).alias("gram")))
+              .select("doc_id", "mark", "block.*", F.explode(F.lit(lengths)).alias("length")))
+    # A row for each word lets Spark compile the hashing of windows, which it does not do inside transform().
+    # Windows cut short by the end of the words do no harm: they are found only where the benchmark has the same few words.
+    gram = F.slice("words", F.col("place") + 1, F.col("length"))
+    windows = (blocks.select("*", F.posexplode_outer("words").alias("place", "word"))
+               .withColumn("hash", F.xxhash64(gram)).withColumn("slot", slot(F.col("hash"))))
+    sieve = grams.select(slot(F.col("hash"))).distinct().withColumn("found", F.lit(True))
+    first = (F.col("start") == 1) & (F.coalesce("place", F.lit(0)) == 0) & (F.col("length") == lengths[0])
+    likely = F.col("found").isNotNull()
+    return (windows.join(F.broadcast(sieve), "slot", "left").where(first | likely)
+            .select("doc_id", "mark", "n_words", first.alias("first"), likely.alias("likely"),
+                    (F.col("start") + F.col("place")).alias("at"), "hash", F.when(likely, gram).alias("gram")))
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
@@ -95,7 +91,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFr
     """
     docs, grams = _key(docs.select("doc_id", "text")), stored(benchmark_windows(items, n), "windows")
     lengths = sorted(row[0] for row in grams.select(F.size("gram")).distinct().collect()) or [n]
-    hits = (_likely_windows(docs, grams, lengths).join(grams, ["hash", "gram"])
+    scanned = stored(_scanned(docs, grams, lengths), "scanned")
+    hits = (scanned.where("likely").join(grams, ["hash", "gram"])
             .select("doc_id", "mark", "at", (F.col("at") + F.size("gram")).alias("end"), "items")
             .dropDuplicates(["doc_id", "mark", "at", "end"]))
     # Windows overlap: each adds the words beyond the furthest end before it.
@@ -105,9 +102,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, n: int = 10) -> DataFr
               .agg(F.sum("added").alias("n_hit"), F.collect_set("items").alias("lists"))
               .select("hit_id", "hit_mark", "n_hit",
                       F.array_sort(F.array_distinct(F.flatten("lists")).cast("array<string>")).alias("items")))
-    words = F.regexp_count("text", F.lit("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"))
     hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return (docs.select("doc_id", "mark", F.coalesce(words, F.lit(0)).cast("long").alias("n_words"))
+    return (scanned.where("first").select("doc_id", "mark", F.col("n_words").cast("long").alias("n_words"))
             .join(by_doc, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("mark") == F.col("hit_mark")), "left")
             .select("doc_id", "mark", "n_words", hit.alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),

@@ -172,6 +172,17 @@ def test_contamination(spark, docs):
     assert clean.columns == docs.columns and clean.count() == sum(not r.contaminated for r in found.values())
 
 
+def test_contamination_reads_texts_once(spark, tmp_path):
+    table = [(1, "A b c d"), (1, "A b c d"), (None, "x C D"), (2, None), (3, " . "), (3, "É a B"), (4, "c D É")]
+    spark.createDataFrame(table, "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    items = spark.createDataFrame([(7, "c d"), (8, "é a b"), (9, "b c d e")], "item_id long, text string")
+    found = find_contamination(spark.read.parquet(f"{tmp_path}/docs"), items, n=3)
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit, r["items"]) for r in found.collect()) == [
+        (0, 3, 2, ["7"]), (1, 4, 3, ["7", "9"]), (1, 4, 3, ["7", "9"]), (2, 0, 0, []), (3, 0, 0, []), (3, 3, 0, []), (4, 3, 2, ["7"])]
+    # All that the result needs of the texts was gathered in one pass.
+    assert not [name for name in found.inputFiles() if str(tmp_path) in name]
+
+
 def test_contamination_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_WORDS", 16)
     # With few slots nearly every window passes the first sieve, so the words have to tell.
