feed_quality_report: shuffle hashes of rows instead of whole rows

Symptom: Counting the problems in both feeds shuffled eight times the size of the feeds.
Evidence: Of 399 MB shuffled for 0.05 GB of feeds, 240 MB were whole rows of the global feed, sent to find repeats, and 115 MB were counts for each of its keys, of which only the home country's are used.
Fix: 128 bits of hash, which also tell where a row is NULL, stand for the row's columns. Rows of other countries are counted together instead of by key.
Effect: at 1 GB of input CPU 642 -> 495 s, shuffle 4.35 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 772 -> 503 MB; at 6 GB of input CPU 3019 -> 1692 s, shuffle 25.07 -> 9.85 GB, spill 13.21 -> 0.00 GB, read 3.39 -> 3.39 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 619 -> 467 s, shuffle 4.38 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 772 -> 503 MB.

@@ -23,15 +23,22 @@ def _as_check_rows(one_row: DataFrame, feed: str, checks: list[str]) -> DataFram
     return one_row.select(F.lit(feed).alias("feed"), F.expr(f"stack({len(checks)}, {pairs}) AS (check, n)"))
 
 
-def _per_key(df: DataFrame, day, keys: list[str]) -> DataFrame:
-    """One row per (keys..., day): how many rows and how many distinct rows it holds.
+def _per_key(df: DataFrame, day, keys: list[str], only=None) -> DataFrame:
+    """One row per (keys..., day): whether it is ``dated``, how many rows and how many distinct rows it holds.
 
-    The first aggregate groups whole rows, so it spreads a hot key over many tasks
-    and combines exact repeats per task; the second works on distinct rows only.
+    The first aggregate groups by the whole row, so it spreads a hot key over many tasks
+    and combines exact repeats per task; the second works on distinct rows only. For both,
+    128 bits of hash stand for the row's other columns. Rows that do not fulfil ``only`` are
+    counted together, with NULL for keys and day.
     """
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies")).withColumn("__day", day)
-    return distinct.groupBy(*keys, "__day").agg(F.sum("__copies").alias("copies"),
-                                                F.count(F.lit(1)).alias("distinct"))
+    # xxhash64 passes over NULLs, so it is also told where they are.
+    row = [*df.columns, *[F.isnull(c) for c in df.columns]]
+    keep = (lambda c: c) if only is None else (lambda c: F.when(only, c))
+    slim = df.select(*[keep(F.col(k)).alias(k) for k in keys], keep(day).alias("__day"), day.isNotNull().alias("dated"),
+                     F.xxhash64(*row).alias("__row"), F.xxhash64(F.lit(1), *row).alias("__row_again"))
+    distinct = slim.groupBy(*slim.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    return distinct.groupBy(*keys, "__day", "dated").agg(F.sum("__copies").alias("copies"),
+                                                         F.count(F.lit(1)).alias("distinct"))
 
 
 def feed_quality_report(national: DataFrame, world: DataFrame) -> DataFrame:
@@ -44,7 +51,7 @@ def feed_quality_report(national: DataFrame, world: DataFrame) -> DataFrame:
               .select(strict_day("date", ISO).alias("__day"), F.col("province_state").alias("prname"))
               .distinct().withColumn("__parent", F.lit(True)))
     n_keys = _per_key(national, strict_day("date", DAY_FIRST), ["prname"]).join(parent, ["__day", "prname"], "left")
-    dated = F.col("__day").isNotNull()
+    dated = F.col("dated")
     n_counts = n_keys.agg(
         F.sum("copies").alias("rows"),
         (F.sum("copies") - F.sum("distinct")).alias("repeated_rows"),
@@ -52,8 +59,9 @@ def feed_quality_report(national: DataFrame, world: DataFrame) -> DataFrame:
         F.count(F.when(dated & (F.col("distinct") >= 2), 1)).alias("repeated_keys"),
         F.count(F.when(dated & F.col("__parent").isNull(), 1)).alias("unmatched_keys"),
     )
-    g_keys = _per_key(world, strict_day("date", ISO), ["country_region", "province_state"])
-    home_key = dated & (F.col("country_region") == HOME)
+    home = F.col("country_region") == HOME
+    g_keys = _per_key(world, strict_day("date", ISO), ["country_region", "province_state"], only=home)
+    home_key = dated & home
     g_counts = g_keys.agg(
         F.sum("copies").alias("rows"),
         (F.sum("copies") - F.sum("distinct")).alias("repeated_rows"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from casewise.plans import analysis, dashboard, items, quality, reconcile, warehouse
+from casewise.sources import feeds
 from casewise.streaming import messages
 from tests.conftest import data_root
 
@@ -47,6 +48,22 @@ def test_rows_at_max_broadcasts_one_row_and_uses_no_window(spark):
 def test_quality_report_reads_each_feed_in_one_linear_plan(spark):
     plan = plan_of(quality.feed_quality_report_query(spark, folder()))
     assert plan.count("FileScan parquet") == 3
+    # Rows are told apart by a hash: columns that are no key are not shuffled.
+    assert not [line for line in plan.splitlines() if "Exchange" in line and ("numtested" in line or "recovered" in line)]
+
+
+def test_quality_report_tells_rows_apart_by_where_they_are_null(spark):
+    region = {"prname": "North", "date": "01-03-2020"}
+    national = [region | {"numtested": 3}, region | {"numrecover": 3}, region | {"numrecover": 3}, {"prname": None, "date": "1-3-2020"}]
+    home = {"country_region": analysis.HOME, "province_state": "North", "date": "2020-03-01"}
+    world = [home | {"lat": 1.0}, home | {"long": 1.0}, {"country_region": None, "date": "x"}, {"country_region": "B", "date": None},
+             {"country_region": "B", "date": "2020-03-01"}, {"country_region": "B", "date": "2020-03-01"}]
+    frames = [spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in rows], schema)
+              for rows, schema in ((national, feeds.NATIONAL_SCHEMA), (world, feeds.GLOBAL_SCHEMA))]
+    found = {(r.feed, r.check): r.n for r in quality.feed_quality_report(*frames).collect()}
+    checks = ["rows", "repeated_rows", "bad_date", "repeated_keys"]
+    assert [found["national", c] for c in [*checks, "unmatched_keys"]] == [4, 1, 1, 1, 0]
+    assert [found["global", c] for c in checks] == [6, 1, 2, 1]
 
 
 BATCH_QUERIES = [
